@@ -50,10 +50,11 @@ def _pixels(row: dict) -> np.ndarray:
     return np.frombuffer(row["data"], dtype=np.uint8).reshape(shape)
 
 
-def decode_entries(listing: DataFrame, colour: bool = True) -> DataFrame:
+def decode_entries(listing: DataFrame, colour: bool | None = True) -> DataFrame:
     """Decode every entry of a folder listing; undecodable ones keep an ``error``.
 
-    ``colour`` gives 3-channel blue-green-red data, otherwise one grey channel.
+    ``colour`` True gives 3-channel blue-green-red data, False one grey channel and
+    None the file's own layout (grey files one channel, colour files three).
     """
     def kernel(row):
         decoded, err = _decode(row)
@@ -61,7 +62,11 @@ def decode_entries(listing: DataFrame, colour: bool = True) -> DataFrame:
             yield {"image_id": row["image_id"], "height": None, "width": None,
                    "n_channels": None, "data": None, "error": err}
             return
-        arr = png.to_bgr(*decoded) if colour else png.to_grey(*decoded)
+        if colour is None:
+            grey_file = decoded[1] in (0, 4)
+            arr = png.to_grey(*decoded) if grey_file else png.to_bgr(*decoded)
+        else:
+            arr = png.to_bgr(*decoded) if colour else png.to_grey(*decoded)
         yield {**_image_row(row["image_id"], arr), "error": None}
 
     return map_rows(_entries(listing), kernel, _DECODED)
