@@ -160,6 +160,10 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     Inputs are degrees (float or double; float32 values are taken exactly).  A NULL
     coordinate gives NULL; equal points give 0.  Symmetric, correct across the
     antimeridian, at the poles and for nearly antipodal points.
+
+    The result is a long chain of projections.  Join on columns computed from it
+    only after an aggregate: the optimizer traces join keys back through every
+    projection, which is costly on such a chain.
     """
     cols = df.columns
     staged = df.withColumns({

@@ -139,26 +139,26 @@ def longest(totals: DataFrame) -> DataFrame:
 def longest_per_group(totals: DataFrame, group: str) -> DataFrame:
     """Per ``group`` value, the mmsi with the largest total (ties: smaller mmsi, NULL last).
 
-    The best total per group is a hash aggregate; only the rows that reach it are
-    joined back and tie-broken, so no group is sorted whole in one task.
+    One ``min_by`` aggregate over the ordering (-total, mmsi is NULL, mmsi): partial
+    aggregation leaves one candidate per group and task before the shuffle, so no
+    group is gathered whole in one task and no join is needed.
     """
-    best_total = ranked.groupBy(group).agg(F.max("total_km").alias("__best"))
-    winners = (totals.join(best_total, totals[group].eqNullSafe(best_total[group]))
-               .filter(F.col("total_km") == F.col("__best"))
-               .drop(best_total[group]))
-    return (winners.groupBy(group)
-            .agg(F.min_by("mmsi", F.struct(F.col("mmsi").isNull(), F.col("mmsi"))).alias("mmsi"),
-                 F.max("total_km").alias("total_km"))
-            .select(group, "mmsi", "total_km"))
+    order = F.struct((-F.col("total_km")).alias("t"), F.col("mmsi").isNull().alias("n"),
+                     F.col("mmsi").alias("m"))
+    best = totals.groupBy(group).agg(F.min_by(F.struct("mmsi", "total_km"), order).alias("b"))
+    return best.select(group, F.col("b.mmsi").alias("mmsi"), F.col("b.total_km").alias("total_km"))
 
 
 def leg_status_counts(legs: DataFrame) -> DataFrame:
-    """Legs per status; all four statuses present, 0 when none."""
-    counts = legs.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
-    spark = legs.sparkSession
-    statuses = spark.createDataFrame([(s,) for s in LEG_STATUSES], "status string")
-    return (statuses.join(F.broadcast(counts), "status", "left")
-            .select("status", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
+    """Legs per status; all four statuses present, 0 when none.
+
+    One conditional count per status in a single aggregate, so the result needs no
+    join with a list of statuses.
+    """
+    sums = legs.agg(*[F.count_if(F.col("status") == s).alias(s) for s in LEG_STATUSES])
+    return sums.select(F.inline(F.array(*[
+        F.struct(F.lit(s).alias("status"), F.col(s).cast("long").alias("n"))
+        for s in LEG_STATUSES])))
 
 
 def distance_by_period(legs: DataFrame, period: str) -> DataFrame:

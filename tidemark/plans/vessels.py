@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import reports as rp
+from tidemark.operators import segments as sg
 from tidemark.operators import tracks as tr
 
 
@@ -22,6 +23,12 @@ def _legs(spark: SparkSession, tables_dir: str, keys=("mmsi",)) -> DataFrame:
     return tr.report_legs(read_reports(spark, tables_dir), keys)
 
 
+def _segments(spark: SparkSession, tables_dir: str, keys=("mmsi",)) -> DataFrame:
+    cols = list(dict.fromkeys([*keys, "ts", "latitude", "longitude"]))
+    valid = rp.valid_reports(read_reports(spark, tables_dir)).select(*cols)
+    return sg.segment_totals(valid, keys)
+
+
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each report's time text and its UTC epoch second (NULL when malformed)."""
     return rp.parse_report_times(read_reports(spark, tables_dir))
@@ -83,51 +90,56 @@ def classified_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many legs fall into each plausibility status."""
-    return tr.leg_status_counts(_legs(spark, tables_dir))
+    return sg.status_counts(_segments(spark, tables_dir))
 
 
 def vessel_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plausible km travelled per vessel."""
-    return tr.total_distance(_legs(spark, tables_dir))
+    return sg.vessel_totals(_segments(spark, tables_dir))
 
 
 def longest_voyage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vessel that travelled farthest, ignoring physically impossible jumps."""
-    return tr.longest(tr.total_distance(_legs(spark, tables_dir)))
+    return tr.longest(sg.vessel_totals(_segments(spark, tables_dir)))
 
 
 def top_vessels(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` vessels with the most plausible km, ranked."""
-    return tr.top_k_vessels(tr.total_distance(_legs(spark, tables_dir)), k)
+    return tr.top_k_vessels(sg.vessel_totals(_segments(spark, tables_dir)), k)
 
 
 def longest_voyage_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Farthest-travelling transmitter per kind of transmitter (``mobile_type``)."""
     keys = ("mobile_type", "mmsi")
-    totals = tr.total_distance(_legs(spark, tables_dir, keys), keys)
+    totals = sg.vessel_totals(_segments(spark, tables_dir, keys), keys)
     return tr.longest_per_group(totals, "mobile_type")
 
 
 def daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plausible km and valid reports per vessel and UTC day."""
-    return tr.distance_by_period(_legs(spark, tables_dir), "day").select(
+    return sg.period_totals(_segments(spark, tables_dir), "day").select(
         "mmsi", "day", "total_km", "n_reports")
 
 
 def hourly_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plausible km and valid reports per vessel and UTC hour."""
-    return tr.distance_by_period(_legs(spark, tables_dir), "hour").select(
+    return sg.period_totals(_segments(spark, tables_dir), "hour").select(
         "mmsi", "hour_start", "total_km", "n_reports")
 
 
 def jump_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vessels with impossible jumps and how much distance the limit removed."""
-    return tr.jump_report(_legs(spark, tables_dir))
+    return sg.jump_report(_segments(spark, tables_dir))
 
 
 def track_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per vessel."""
-    return tr.track_summary(read_reports(spark, tables_dir))
+    reports = read_reports(spark, tables_dir)
+    valid = rp.valid_reports(reports).select("mmsi", "ts", "latitude", "longitude")
+    invalid = (rp.with_report_checks(reports.select("report_time", "mmsi", "latitude", "longitude"))
+               .filter(F.col("bad_time") | F.col("bad_position"))
+               .groupBy("mmsi").agg(F.count(F.lit(1)).alias("n_invalid")))
+    return sg.track_summary(sg.segment_totals(valid), invalid)
 
 
 def file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
