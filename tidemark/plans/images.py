@@ -145,3 +145,13 @@ def keypoint_overlays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keypoint_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corners and kept keypoints per photo."""
     return kp.corner_counts(kp.detect(read_listing(spark, tables_dir, "kernel_photos")))
+
+
+def mirror(pixels):
+    """Example per-image function: flip left to right."""
+    return pixels[:, ::-1]
+
+
+def mapped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A caller's per-image function (here :func:`mirror`) applied to every image."""
+    return im.apply_function(im.load_colour(read_listing(spark, tables_dir)), mirror)

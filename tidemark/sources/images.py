@@ -10,10 +10,12 @@ LISTING_COLUMNS = ["path", "modification_time", "length", "content"]
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List a flat folder with Spark's ``binaryFile`` source, one row per file.
 
-    Columns ``path, modification_time, length, content``; the content is read on the
-    executors, lazily, only when a later step needs it.
+    Columns ``path, modification_time, length, content`` (the source's
+    ``modificationTime`` renamed to the stored listings' name); the content is read
+    on the executors, lazily, only when a later step needs it.
     """
-    return spark.read.format("binaryFile").load(folder)
+    return (spark.read.format("binaryFile").load(folder)
+            .withColumnRenamed("modificationTime", "modification_time"))
 
 
 def entry_name(path: Column) -> Column:
