@@ -3,8 +3,8 @@
 :func:`with_geodesic_km` adds the length of the shortest path between two positions
 to a DataFrame.  It is Vincenty's inverse method (Survey Review, 1975) unrolled into a
 chain of projections, so it runs inside whole-stage code generation with no Python
-worker.  Each iteration is its own ``select`` because one nested expression would
-grow exponentially with the iteration count.
+worker.  Each iteration is its own level of a nested ``SELECT`` because one nested
+expression would grow exponentially with the iteration count.
 
 Vincenty's longitude iteration does not converge for nearly antipodal points.  Rows
 whose iteration has not settled fall back to a bisection on the starting azimuth,
@@ -59,42 +59,6 @@ def _c(name: str) -> Column:
     return F.col(_P + name)
 
 
-def _sigma_stage(lam: str, tag: str) -> dict[str, Column]:
-    """Arc on the auxiliary sphere for longitude difference column ``lam``."""
-    su1, cu1, su2, cu2 = _c("su1"), _c("cu1"), _c("su2"), _c("cu2")
-    sin_lam, cos_lam = F.sin(_c(lam)), F.cos(_c(lam))
-    x = cu2 * sin_lam
-    y = cu1 * su2 - su1 * cu2 * cos_lam
-    return {_P + "ss" + tag: F.sqrt(x * x + y * y),
-            _P + "cs" + tag: su1 * su2 + cu1 * cu2 * cos_lam,
-            _P + "sl" + tag: sin_lam}
-
-
-def _alpha_stage(tag: str) -> dict[str, Column]:
-    """Equatorial azimuth and midpoint arc for the arc of stage ``tag``."""
-    su1, cu1, su2, cu2 = _c("su1"), _c("cu1"), _c("su2"), _c("cu2")
-    ss, cs = _c("ss" + tag), _c("cs" + tag)
-    sa = F.when(ss == 0, F.lit(0.0)).otherwise(cu1 * cu2 * _c("sl" + tag) / ss)
-    c2a = 1 - sa * sa
-    return {_P + "sa" + tag: sa, _P + "sg" + tag: F.atan2(ss, cs),
-            _P + "c2a" + tag: c2a,
-            _P + "c2m" + tag: F.when(c2a == 0, F.lit(0.0)).otherwise(cs - 2 * su1 * su2 / c2a)}
-
-
-def _lambda_next(tag: str) -> Column:
-    """One Vincenty iteration: the next auxiliary-sphere longitude difference."""
-    c2a, c2m, sa = _c("c2a" + tag), _c("c2m" + tag), _c("sa" + tag)
-    ss, cs, sg = _c("ss" + tag), _c("cs" + tag), _c("sg" + tag)
-    c = WGS84_F / 16 * c2a * (4 + WGS84_F * (4 - 3 * c2a))
-    return _c("L") + (1 - c) * WGS84_F * sa * (
-        sg + c * ss * (c2m + c * cs * (-1 + 2 * c2m * c2m)))
-
-
-def _vincenty_stages(df: DataFrame, lam: str, tag: str) -> DataFrame:
-    df = df.withColumns(_sigma_stage(lam, tag))
-    return df.withColumns(_alpha_stage(tag))
-
-
 def _arc_km(sig: Column, sin_sig: Column, cos_sig: Column, cos2_alpha: Column,
             cos_2sm: Column) -> Column:
     """Vincenty's series for the ellipsoidal length of an auxiliary-sphere arc."""
@@ -153,6 +117,48 @@ def _bisection_alpha1() -> Column:
     return (found["lo"] + found["hi"]) / 2
 
 
+def _vincenty_iterations(df: DataFrame, n: int) -> DataFrame:
+    """Run ``n`` Vincenty iterations and the final arc stage as one nested SQL query.
+
+    Each iteration is three nested ``SELECT``s (arc, azimuth, next longitude), so no
+    expression is repeated across levels; one statement is analysed once, which is
+    much cheaper than one DataFrame call per level.
+    """
+    f = repr(WGS84_F) + "D"
+    g = _P
+    fixed = [c for c in df.columns if not c.startswith(g + "lam")]
+    quoted = ", ".join(f"`{c}`" for c in fixed)
+    q = "SELECT * FROM {df}"
+
+    def arc(lam, t):
+        return (f"sqrt(({g}cu2 * sin({lam})) * ({g}cu2 * sin({lam})) + "
+                f"({g}cu1 * {g}su2 - {g}su1 * {g}cu2 * cos({lam})) * "
+                f"({g}cu1 * {g}su2 - {g}su1 * {g}cu2 * cos({lam}))) AS {g}ss{t}, "
+                f"{g}su1 * {g}su2 + {g}cu1 * {g}cu2 * cos({lam}) AS {g}cs{t}, "
+                f"sin({lam}) AS {g}sl{t}")
+
+    def azimuth(t):
+        sa = (f"(CASE WHEN {g}ss{t} = 0 THEN 0D "
+              f"ELSE {g}cu1 * {g}cu2 * {g}sl{t} / {g}ss{t} END)")
+        c2a = f"(1D - {sa} * {sa})"
+        return (f"{sa} AS {g}sa{t}, atan2({g}ss{t}, {g}cs{t}) AS {g}sg{t}, {c2a} AS {g}c2a{t}, "
+                f"CASE WHEN {c2a} = 0 THEN 0D ELSE {g}cs{t} - 2D * {g}su1 * {g}su2 / {c2a} END "
+                f"AS {g}c2m{t}")
+
+    for i in range(n):
+        lam, t = f"{g}lam{i}", str(i)
+        q = f"SELECT {quoted}, {lam}, {arc(lam, t)} FROM ({q})"
+        q = f"SELECT *, {azimuth(t)} FROM ({q})"
+        c = f"({f} / 16D * {g}c2a{t} * (4D + {f} * (4D - 3D * {g}c2a{t})))"
+        nxt = (f"{g}L + (1D - {c}) * {f} * {g}sa{t} * ({g}sg{t} + {c} * {g}ss{t} * "
+               f"({g}c2m{t} + {c} * {g}cs{t} * (-1D + 2D * {g}c2m{t} * {g}c2m{t})))")
+        q = f"SELECT {quoted}, {nxt} AS {g}lam{i + 1}, {lam} AS {g}prev_lam FROM ({q})"
+    last = f"{g}lam{n}"
+    q = f"SELECT {quoted}, {last}, {g}prev_lam, {arc(last, 'f')} FROM ({q})"
+    q = f"SELECT *, {azimuth('f')} FROM ({q})"
+    return df.sparkSession.sql(q, df=df)
+
+
 def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
                      out: str) -> DataFrame:
     """Add ``out``: the WGS-84 geodesic distance in km between two positions.
@@ -171,16 +177,9 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
         _P + "su1": _reduced_sin(F.col(lat1)), _P + "cu1": _reduced_cos(F.col(lat1)),
         _P + "su2": _reduced_sin(F.col(lat2)), _P + "cu2": _reduced_cos(F.col(lat2)),
     })
-    staged = staged.withColumn(_P + "lam0", _c("L"))
-    for i in range(_VINCENTY_ITERATIONS):
-        staged = _vincenty_stages(staged, f"lam{i}", str(i))
-        temp = {f"{_P}{n}{i}" for n in ("ss", "cs", "sl", "sa", "sg", "c2a", "c2m", "lam")}
-        temp.add(_P + "prev_lam")
-        staged = staged.select(*[c for c in staged.columns if c not in temp],
-                               _lambda_next(str(i)).alias(f"{_P}lam{i + 1}"),
-                               _c(f"lam{i}").alias(f"{_P}prev_lam"))
+    staged = _vincenty_iterations(staged.withColumn(_P + "lam0", _c("L")),
+                                  _VINCENTY_ITERATIONS)
     n = _VINCENTY_ITERATIONS
-    staged = _vincenty_stages(staged, f"lam{n}", "f")
     last, before = _c(f"lam{n}"), _c("prev_lam")
     converged = (F.abs(last - before) <= _CONVERGED) & (F.abs(last) <= math.pi)
     # Canonical set-up for the fallback: |lat1| >= |lat2|, lat1 <= 0, dlon in [0, pi].
