@@ -31,7 +31,9 @@ WGS84_F = 1 / 298.257223563
 WGS84_B_KM = WGS84_A_KM * (1 - WGS84_F)
 _EP2 = (WGS84_A_KM ** 2 - WGS84_B_KM ** 2) / WGS84_B_KM ** 2
 
-_VINCENTY_ITERATIONS = 8
+# Enough for every leg of the AIS tables to settle to 1e-12 rad with one to spare;
+# rows that have not settled take the exact fallback, so results never depend on it.
+_VINCENTY_ITERATIONS = 6
 _CONVERGED = 1e-12
 _BISECTIONS = 64
 _P = "__geo_"
@@ -167,9 +169,10 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     coordinate gives NULL; equal points give 0.  Symmetric, correct across the
     antimeridian, at the poles and for nearly antipodal points.
 
-    The result is a long chain of projections.  Join on columns computed from it
-    only after an aggregate: the optimizer traces join keys back through every
-    projection, which is costly on such a chain.
+    The result is a long chain of projections.  Filter or join on columns computed
+    from the distance only after an aggregate (or a written table): the optimizer
+    pushes such predicates down by substituting every projection's expressions,
+    which grows exponentially on this chain.
     """
     cols = df.columns
     staged = df.withColumns({

@@ -25,8 +25,22 @@ _HIST = IMAGE_SCHEMA + ", hist array<bigint>"
 APPROX_SAMPLE = 65536
 
 
+def spread(listing: DataFrame) -> DataFrame:
+    """Give a folder listing at least one partition per core before pixel work.
+
+    Decoding costs far more per byte than reading, and a small listing (one Parquet
+    file, a few binaryFile splits) arrives in a handful of partitions, which would
+    leave most cores idle.  Large listings already have enough partitions and are
+    left as they are, so no shuffle is added where the scan is already parallel.
+    """
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    if listing.rdd.getNumPartitions() < cores:
+        return listing.repartition(cores)
+    return listing
+
+
 def _entries(listing: DataFrame) -> DataFrame:
-    return listing.select(entry_name(F.col("path")).alias("image_id"), "content")
+    return spread(listing.select(entry_name(F.col("path")).alias("image_id"), "content"))
 
 
 def _decode(row: dict):
@@ -93,7 +107,8 @@ def invalid_entries(listing: DataFrame, folder: str | None = None) -> DataFrame:
         if err is not None:
             yield {"image_id": row["image_id"], "length": row["length"], "reason": err}
 
-    entries = listing.select(entry_name(F.col("path")).alias("image_id"), "length", "content")
+    entries = spread(listing.select(entry_name(F.col("path")).alias("image_id"), "length",
+                                    "content"))
     out = map_rows(entries, kernel, "image_id string, length bigint, reason string")
     if folder is not None:
         out = out.select(F.lit(folder).alias("folder"), "*")
