@@ -66,6 +66,7 @@ def test_round_trip_and_layouts():
 
 def test_invalid_files_raise():
     good = png.encode_png(bytes(12), 2, 2, 3)
+    # Made up for the test: empty, text, truncated and bit-flipped files.
     for bad in [b"", b"hello, a text note", good[:-5], good[:40],
                 good[:20] + bytes([good[20] ^ 1]) + good[21:]]:
         with pytest.raises(png.PngError):

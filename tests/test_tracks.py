@@ -56,6 +56,7 @@ BASE = int(dt.datetime(2024, 5, 4, tzinfo=dt.timezone.utc).timestamp())
 
 
 def _reports(spark, tracks):
+    """Position reports made up for the test: (seconds, longitude) fixes on the equator."""
     rows = []
     for mmsi, fixes in tracks.items():
         for sec, lon in fixes:

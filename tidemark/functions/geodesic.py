@@ -1,7 +1,7 @@
 """Distances on the WGS-84 ellipsoid as native Spark expressions.
 
 :func:`with_geodesic_km` adds the length of the shortest path between two positions
-to a DataFrame.  It is Vincenty's inverse method (Survey Review, 1975) unrolled into a
+to a DataFrame.  It is Vincenty's inverse method (1975) unrolled into a
 chain of projections, so it runs inside whole-stage code generation with no Python
 worker.  Each iteration is its own level of a nested ``SELECT`` because one nested
 expression would grow exponentially with the iteration count.
