@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.operators import images as im
-from tidemark.session import job_folder
+from tidemark.session import checkpoint_root, job_folder
 from tidemark.sources.files import exists
 from tidemark.sources.images import entry_name
 
@@ -28,6 +28,7 @@ def _bucket(col):
 
 def merge_entries(spark: SparkSession, root: str, entries: DataFrame, batch_key: str) -> None:
     """Merge one batch of folder entries (``path, modification_time, length, content``)."""
+    checkpoint_root(spark)
     state_path, report_path = f"{root}/state", f"{root}/invalid/batch={batch_key}"
     named = entries.withColumn("image_id", entry_name(F.col("path")))
     newest = Window.partitionBy("image_id").orderBy(F.col("modification_time").desc())

@@ -26,6 +26,7 @@ from tidemark.functions.time import utc_day
 from tidemark.operators.reports import with_report_checks
 from tidemark.operators.segments import (DEFAULT_UNIT_SECONDS, period_totals, segment_summaries,
                                          stitch_segments, vessel_totals)
+from tidemark.session import checkpoint_root
 from tidemark.sources.files import exists
 
 POSITION_COLUMNS = ["mmsi", "ts", "day", "latitude", "longitude", "mobile_type", "source_file"]
@@ -51,6 +52,7 @@ class TrackStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.unit_seconds = unit_seconds
+        checkpoint_root(spark)
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
