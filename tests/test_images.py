@@ -173,3 +173,23 @@ def test_png_rejects_are_reported_by_content(spark, odd):
             assert name not in report
         except png.PngError:
             assert name in report
+
+
+def test_duplicate_files_match_brute_force(spark, odd):
+    import hashlib
+    groups = {}
+    for row in P.read_listing(spark, odd).collect():
+        digest = hashlib.sha256(bytes(row.content)).hexdigest()
+        groups.setdefault(digest, []).append(row.path.rsplit("/", 1)[-1])
+    want = sorted((name, d, len(names)) for d, names in groups.items() if len(names) > 1
+                  for name in names)
+    got = sorted((r.image_id, r.digest, r.copies) for r in P.duplicate_files(spark, odd).collect())
+    assert got == want and got
+
+
+def test_duplicate_files_match_sql(spark, odd):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW image_files AS SELECT * FROM '{odd}/image_files.parquet'")
+    want = sorted((r[0], r[1], r[3]) for r in con.execute(statement("duplicate_files")).fetchall())
+    got = sorted((r.image_id, r.digest, r.copies) for r in P.duplicate_files(spark, odd).collect())
+    assert got == want

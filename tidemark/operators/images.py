@@ -292,3 +292,18 @@ def apply_function(images: DataFrame, fn, out_channels: int | None = None) -> Da
         yield _image_row(row["image_id"], np.ascontiguousarray(out))
 
     return map_rows(images.select(*IMAGE_COLUMNS), kernel, IMAGE_SCHEMA)
+
+
+def duplicate_entries(listing: DataFrame) -> DataFrame:
+    """Folder entries whose bytes are identical to another entry's, with the group size.
+
+    One row per such entry: ``image_id``, ``digest`` (SHA-256 of the content),
+    ``length`` and ``copies`` (entries sharing the digest, at least 2).  Copies are
+    counted with a partial aggregate on the digest and joined back, so a group holding
+    a large share of the folder is never gathered into one task.
+    """
+    hashed = listing.select(entry_name(F.col("path")).alias("image_id"),
+                            F.sha2(F.col("content"), 256).alias("digest"), "length")
+    counts = (hashed.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"))
+              .filter(F.col("copies") >= 2))
+    return hashed.join(counts, "digest").select("image_id", "digest", "length", "copies")

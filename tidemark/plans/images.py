@@ -155,3 +155,8 @@ def mirror(pixels):
 def mapped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A caller's per-image function (here :func:`mirror`) applied to every image."""
     return im.apply_function(im.load_colour(read_listing(spark, tables_dir)), mirror)
+
+
+def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of the general image folder that are byte-identical copies of another."""
+    return im.duplicate_entries(read_listing(spark, tables_dir))
