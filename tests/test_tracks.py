@@ -169,3 +169,17 @@ def test_top_k_and_per_type(spark, small):
     assert V.longest_voyage(spark, small).collect()[0].mmsi == top[0].mmsi
     per_type = V.longest_voyage_per_type(spark, small).collect()
     assert len({r.mobile_type for r in per_type}) == len(per_type)
+
+
+def test_gap_report_matches_brute_force(spark, odd):
+    valid = rp.valid_reports(V.read_reports(spark, odd)).select("mmsi", "ts").toPandas()
+    valid = valid.assign(k=valid["mmsi"].fillna("\0null")).sort_values(["k", "ts"])
+    want = {}
+    for k, g in valid.groupby("k"):
+        if len(g) < 2:
+            continue
+        gaps = g["ts"].diff().dropna()
+        want[None if k == "\0null" else k] = (len(g), int(gaps.max()), int((gaps > 3600).sum()))
+    got = {r.mmsi: (r.n_reports, r.longest_gap_s, r.long_gaps)
+           for r in V.gap_report(spark, odd).collect()}
+    assert got == want

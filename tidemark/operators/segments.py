@@ -47,6 +47,7 @@ def segment_summaries(valid: DataFrame, keys: Sequence[str] = ("mmsi",),
         F.count_if(F.col("status") == "ok").alias("inner_ok"),
         F.count_if(F.col("status") == "zero_dt").alias("inner_zero_dt"),
         F.count_if(F.col("status") == "too_fast").alias("inner_too_fast"),
+        F.max("dt_s").alias("inner_max_dt"),
         F.min("ts").alias("first_ts"),
         F.max(F.when(first, F.col("latitude"))).alias("first_lat"),
         F.max(F.when(first, F.col("longitude"))).alias("first_lon"),
@@ -83,7 +84,9 @@ def stitch_segments(summaries: DataFrame, keys: Sequence[str] = ("mmsi",),
         (F.col("inner_ok") + (status == "ok").cast("long")).alias("ok"),
         (F.col("inner_zero_dt") + (status == "zero_dt").cast("long")).alias("zero_dt"),
         (F.col("inner_too_fast") + (status == "too_fast").cast("long")).alias("too_fast"),
-        (status == "first").cast("long").alias("first"))
+        (status == "first").cast("long").alias("first"),
+        F.greatest(F.col("inner_max_dt"), F.col("dt_s")).alias("max_dt"),
+        F.col("dt_s").alias("crossing_dt"))
 
 
 def segment_totals(valid: DataFrame, keys: Sequence[str] = ("mmsi",),
@@ -153,3 +156,17 @@ def track_summary(stitched: DataFrame, invalid_counts: DataFrame) -> DataFrame:
     return joined.select(per_vessel["mmsi"], "n_reports",
                          F.coalesce(F.col("n_invalid"), F.lit(0)).cast("long").alias("n_invalid"),
                          "first_ts", "last_ts", "ok_legs", "rejected_legs", "total_km")
+
+
+def gap_report(stitched: DataFrame, long_gap_seconds: int = 3600) -> DataFrame:
+    """Per vessel with two or more valid reports: its longest silence and long silences.
+
+    ``longest_gap_s`` is the largest time between consecutive valid reports;
+    ``long_gaps`` counts gaps above ``long_gap_seconds``.  With hour segments no gap
+    inside a segment reaches an hour, so long gaps are crossing legs.
+    """
+    per_vessel = stitched.groupBy("mmsi").agg(
+        F.sum("n_reports").cast("long").alias("n_reports"),
+        F.max("max_dt").alias("longest_gap_s"),
+        F.count_if(F.col("crossing_dt") > long_gap_seconds).alias("long_gaps"))
+    return per_vessel.filter(F.col("n_reports") >= 2)

@@ -174,3 +174,9 @@ def active_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def active_vessels_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`active_vessels` with a HyperLogLog++ distinct count."""
     return rp.active_vessels_per_hour(read_reports(spark, tables_dir), approximate=True)
+
+
+def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vessel: its longest silence between valid reports and silences over an hour."""
+    return sg.gap_report(_segments(spark, tables_dir)).select(
+        "mmsi", "n_reports", "longest_gap_s", "long_gaps")
