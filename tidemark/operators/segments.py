@@ -47,7 +47,6 @@ def segment_summaries(valid: DataFrame, keys: Sequence[str] = ("mmsi",),
         F.count_if(F.col("status") == "ok").alias("inner_ok"),
         F.count_if(F.col("status") == "zero_dt").alias("inner_zero_dt"),
         F.count_if(F.col("status") == "too_fast").alias("inner_too_fast"),
-        F.max("dt_s").alias("inner_max_dt"),
         F.min("ts").alias("first_ts"),
         F.max(F.when(first, F.col("latitude"))).alias("first_lat"),
         F.max(F.when(first, F.col("longitude"))).alias("first_lon"),
@@ -84,9 +83,7 @@ def stitch_segments(summaries: DataFrame, keys: Sequence[str] = ("mmsi",),
         (F.col("inner_ok") + (status == "ok").cast("long")).alias("ok"),
         (F.col("inner_zero_dt") + (status == "zero_dt").cast("long")).alias("zero_dt"),
         (F.col("inner_too_fast") + (status == "too_fast").cast("long")).alias("too_fast"),
-        (status == "first").cast("long").alias("first"),
-        F.greatest(F.col("inner_max_dt"), F.col("dt_s")).alias("max_dt"),
-        F.col("dt_s").alias("crossing_dt"))
+        (status == "first").cast("long").alias("first"))
 
 
 def segment_totals(valid: DataFrame, keys: Sequence[str] = ("mmsi",),
@@ -158,15 +155,29 @@ def track_summary(stitched: DataFrame, invalid_counts: DataFrame) -> DataFrame:
                          "first_ts", "last_ts", "ok_legs", "rejected_legs", "total_km")
 
 
-def gap_report(stitched: DataFrame, long_gap_seconds: int = 3600) -> DataFrame:
+def gap_report(valid: DataFrame, keys: Sequence[str] = ("mmsi",),
+               unit_seconds: int = DEFAULT_UNIT_SECONDS,
+               long_gap_seconds: int = 3600) -> DataFrame:
     """Per vessel with two or more valid reports: its longest silence and long silences.
 
+    Times only, no distances: a window per (key, unit) gives the gaps inside each
+    segment, and the segments' first and last times give the gaps between them.
     ``longest_gap_s`` is the largest time between consecutive valid reports;
-    ``long_gaps`` counts gaps above ``long_gap_seconds``.  With hour segments no gap
-    inside a segment reaches an hour, so long gaps are crossing legs.
+    ``long_gaps`` counts gaps above ``long_gap_seconds``.
     """
-    per_vessel = stitched.groupBy("mmsi").agg(
-        F.sum("n_reports").cast("long").alias("n_reports"),
-        F.max("max_dt").alias("longest_gap_s"),
-        F.count_if(F.col("crossing_dt") > long_gap_seconds).alias("long_gaps"))
+    keys = list(keys)
+    rows = valid.select(*keys, "ts").withColumn("unit", F.floor(F.col("ts") / unit_seconds))
+    w = Window.partitionBy(*keys, "unit").orderBy("ts")
+    rows = rows.withColumn("gap", F.col("ts") - F.lag("ts").over(w))
+    segs = rows.groupBy(*keys, "unit").agg(
+        F.count(F.lit(1)).alias("n"), F.max("gap").alias("inner_max"),
+        F.count_if(F.col("gap") > long_gap_seconds).alias("inner_long"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    across = Window.partitionBy(*keys).orderBy("unit")
+    segs = segs.withColumn("crossing", F.col("first_ts") - F.lag("last_ts").over(across))
+    per_vessel = segs.groupBy(*keys).agg(
+        F.sum("n").cast("long").alias("n_reports"),
+        F.max(F.greatest(F.col("inner_max"), F.col("crossing"))).alias("longest_gap_s"),
+        (F.sum("inner_long") + F.count_if(F.col("crossing") > long_gap_seconds))
+        .cast("long").alias("long_gaps"))
     return per_vessel.filter(F.col("n_reports") >= 2)

@@ -178,5 +178,5 @@ def active_vessels_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vessel: its longest silence between valid reports and silences over an hour."""
-    return sg.gap_report(_segments(spark, tables_dir)).select(
-        "mmsi", "n_reports", "longest_gap_s", "long_gaps")
+    valid = rp.valid_reports(read_reports(spark, tables_dir)).select("mmsi", "ts")
+    return sg.gap_report(valid).select("mmsi", "n_reports", "longest_gap_s", "long_gaps")
