@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_codec, quality, token_counts, token_store
+from tidemark.llm import byte_codec, decontaminate, quality, simhash, token_counts, token_store
 from tidemark.llm.batches import new_folder
 
 
@@ -54,3 +54,14 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     return quality.measure(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), F.when(base_failed, False).otherwise(style).alias("kept"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's SimHash and the group of near-duplicates it belongs to."""
+    found = simhash.near_duplicates(_documents(spark, tables))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a test item of the benchmark, exactly or edited."""
+    return decontaminate.find_leaks(_documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
