@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_codec, decontaminate, quality, simhash, token_counts, token_store
+from tidemark.llm import (byte_codec, decontaminate, html_text, language_model, quality, simhash, token_counts,
+                          token_store, urls)
 from tidemark.llm.batches import new_folder
 
 
@@ -65,3 +66,25 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold a test item of the benchmark, exactly or edited."""
     return decontaminate.find_leaks(_documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's probability under a language model of nine tenths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    docs = _documents(spark, tables)
+    scores = language_model.score(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Which pages to keep by their URL: country and language rules, then similar URLs."""
+    rules = [("org/", True), ("example.org/es/", False), ("example.org/en/1", False),
+             ("com/fr/", True), ("com/de/", False)]
+    return urls.judge(spark.read.parquet(f"{tables}/pages.parquet"), rules,
+                      bad_hosts=["adult", "ads-", "bets", "casino", "pills", "spam"])
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return html_text.main_text(spark.read.parquet(f"{tables}/pages.parquet"))
