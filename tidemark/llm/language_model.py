@@ -134,13 +134,13 @@ def _rows(sums: dict) -> Iterator[pa.RecordBatch]:
                                           pa.array([data.tobytes()])], ["block", "tokens", "data"])
 
 
-def train(docs: DataFrame, rounds: int = 2) -> np.ndarray:
+def train(docs: DataFrame, shares: np.ndarray, rounds: int = 2) -> np.ndarray:
     """Weights of the class model, from all documents.
 
-    In each of the ``rounds`` every task climbs from the shared weights over its part of
+    They begin at the classes' overall ``shares``, whatever the words before.  In each of the ``rounds`` every task climbs from the shared weights over its part of
     another share of the documents, and the results are averaged.
     """
-    weights = np.zeros((FEATURES * BUCKETS, CLASSES), np.float32)
+    weights = np.tile(np.log(shares / shares.sum()).astype(np.float32) / FEATURES, (FEATURES * BUCKETS, 1))
     share = F.pmod(F.xxhash64("text"), F.lit(rounds))
     for k in range(rounds):
         weights = _trained(docs.where(F.coalesce(share, F.lit(0)) == k), weights)
@@ -179,7 +179,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     own = np.array([r["n"] + SMOOTHING * (r["words"] + 1) if (r := by_class.get(k)) else SMOOTHING
                     for k in range(CLASSES)])
     class_share = np.log10(own / room)
-    weights = train(learned)
+    weights = train(learned, own)
 
     # Words with at least this count can't be more than FREQUENT.
     often = total // FREQUENT + 1
