@@ -61,8 +61,10 @@ def train_dictionary(docs: DataFrame, spec: bytes, samples: int = 1000,
     It only affects how small the frames get.  The sample is bounded by its parameters:
     the ``samples`` documents whose id has the lowest hash, ``characters`` of each.
     """
-    rows = (docs.select(F.xxhash64("doc_id").alias("h"), F.substring("text", 1, characters).alias("text"))
-            .orderBy("h", "text").limit(samples).collect())
+    # Ids first: a task then sends the driver no more text than it has of the sample.
+    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(samples).collect()
+    rows = (docs.where(F.col("doc_id").isin([r["doc_id"] for r in chosen if r["doc_id"] is not None]))
+            .select(F.substring("text", 1, characters).alias("text")).dropna().orderBy("text").limit(samples).collect())
     kind = f"<u{_width(spec)}"
     ids = [x.astype(kind).tobytes() for x in _encoder(spec).ids([r.text for r in rows])]
     try:
