@@ -193,3 +193,10 @@ def test_duplicate_files_match_sql(spark, odd):
     want = sorted((r[0], r[1], r[3]) for r in con.execute(statement("duplicate_files")).fetchall())
     got = sorted((r.image_id, r.digest, r.copies) for r in P.duplicate_files(spark, odd).collect())
     assert got == want
+
+
+def test_many_noise_draws_stay_fast_and_distinct(spark):
+    row = spark.createDataFrame([("a", 3000, 4000, 500_000)], "image_id string, height int, width int, n_noise bigint")
+    places = im.noise_draws(row, 1).select(F.inline("mask"))
+    n, distinct, y, x = places.agg(F.count("*"), F.count_distinct("y", "x"), F.max("y"), F.max("x")).first()
+    assert 480_000 < n == distinct and y < 3000 and x < 4000

@@ -45,7 +45,7 @@ def _encode_filtered(pixels, colour_type, kinds):
 def test_decode_every_filter(colour_type, bpp, kinds):
     rng = np.random.default_rng(colour_type * 10 + len(kinds))
     pixels = rng.integers(0, 256, (7, 11, bpp), dtype=np.uint8)
-    got, ctype, _ = png.decode_png(_encode_filtered(pixels, colour_type, kinds))
+    got, ctype = png.decode_png(_encode_filtered(pixels, colour_type, kinds))
     assert ctype == colour_type
     assert np.array_equal(got, pixels)
 
@@ -53,15 +53,15 @@ def test_decode_every_filter(colour_type, bpp, kinds):
 def test_round_trip_and_layouts():
     rng = np.random.default_rng(3)
     bgr = rng.integers(0, 256, (5, 9, 3), dtype=np.uint8)
-    pix, ct, pal = png.decode_png(png.encode_png(bgr.tobytes(), 5, 9, 3))
-    assert np.array_equal(png.to_bgr(pix, ct, pal), bgr)
+    pix, ct = png.decode_png(png.encode_png(bgr.tobytes(), 5, 9, 3))
+    assert np.array_equal(png.to_bgr(pix, ct), bgr)
     grey = rng.integers(0, 256, (1, 1, 1), dtype=np.uint8)
-    pix, ct, pal = png.decode_png(png.encode_png(grey.tobytes(), 1, 1, 1))
+    pix, ct = png.decode_png(png.encode_png(grey.tobytes(), 1, 1, 1))
     assert ct == 0 and np.array_equal(pix, grey)
     # Grey with alpha: the grey value goes to every channel, alpha is dropped.
     ga = np.dstack([np.full((2, 2), 77, np.uint8), np.full((2, 2), 9, np.uint8)])
-    pix, ct, pal = png.decode_png(_encode_filtered(ga, 4, [0]))
-    assert (png.to_bgr(pix, ct, pal) == 77).all() and (png.to_grey(pix, ct, pal) == 77).all()
+    pix, ct = png.decode_png(_encode_filtered(ga, 4, [0]))
+    assert (png.to_bgr(pix, ct) == 77).all() and (png.to_grey(pix, ct) == 77).all()
 
 
 def test_invalid_files_raise():

@@ -117,3 +117,11 @@ def test_active_vessels_approx_close(spark, small):
         a = approx[h]
         assert a.n_reports == e.n_reports
         assert abs(a.n_vessels - e.n_vessels) <= max(2, 0.25 * e.n_vessels)
+
+
+def test_a_line_break_after_the_time_is_malformed(spark):
+    from tidemark.functions.time import report_epoch_seconds
+
+    texts = spark.createDataFrame([("04/05/2024 00:00:01\n",), ("04/05/2024 00:00:01",)], "t string")
+    got = [r.s for r in texts.select(report_epoch_seconds(F.col("t")).alias("s")).collect()]
+    assert got[0] is None and got[1] == 1714780801

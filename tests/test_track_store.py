@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import vessels as V
@@ -25,6 +26,7 @@ def test_incremental_equals_batch_and_reruns_change_nothing(spark, small):
     assert hourly.keys() == stored.keys()
     assert all(abs(hourly[k] - stored[k]) < 1e-6 for k in hourly)
 
+
 def test_positions_and_quarantine_cover_input(spark, small):
     reports = V.read_reports(spark, small)
     store = TrackStore(spark, job_folder(spark, "test-ingest"))
@@ -35,3 +37,28 @@ def test_positions_and_quarantine_cover_input(spark, small):
     late = positions.filter(F.col("day") < F.to_date(F.regexp_extract("source_file", r"(\d{8})", 1),
                                                     "yyyyMMdd"))
     assert late.count() == V.late_arrivals(spark, small).count()
+
+
+def test_loading_a_corrected_file_replaces_all_of_it(spark, small):
+    name = "ais_20240504.csv"
+    reports = V.read_reports(spark, small).filter(F.col("source_file") == name)
+    store = TrackStore(spark, job_folder(spark, "test-reload"))
+    store.ingest(reports)
+    assert store.quarantine().count() > 0
+    good = store.positions().filter(F.col("day") == "2024-05-04").limit(5).count()
+    corrected = spark.createDataFrame(
+        [("05/05/2024 00:00:01", "219000001", 55.0, 11.0, "Class A", name)] * good,
+        "report_time string, mmsi string, latitude float, longitude float, mobile_type string, source_file string")
+    store.ingest(corrected)
+    assert store.positions().count() == good and store.quarantine().count() == 0
+
+
+def test_totals_outlive_a_failed_write(spark):
+    store = TrackStore(spark, job_folder(spark, "test-stop"))
+    store._write_totals(spark.createDataFrame([("1", 2.0), ("2", 3.0)], "mmsi string, total_km double"))
+    broken = spark.createDataFrame([("1", 9.0), ("2", 9.0)], "mmsi string, total_km double").withColumn(
+        "total_km", F.when(F.col("mmsi") == "2", F.raise_error(F.lit("stopped")).cast("double"))
+        .otherwise(F.col("total_km")))
+    with pytest.raises(Exception, match="stopped"):
+        store._write_totals(broken)
+    assert _by_key(store.totals(), "mmsi", "total_km") == {"1": 2.0, "2": 3.0}

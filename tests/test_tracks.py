@@ -183,3 +183,10 @@ def test_gap_report_matches_brute_force(spark, odd):
     got = {r.mmsi: (r.n_reports, r.longest_gap_s, r.long_gaps)
            for r in V.gap_report(spark, odd).collect()}
     assert got == want
+
+
+def test_legs_can_be_filtered_by_what_the_distance_decides(spark, small):
+    legs = V.classified_legs(spark, small)
+    want = sorted((r.mmsi or "", r.ts, r.status) for r in legs.collect() if r.status == "too_fast")
+    got = legs.filter("status = 'too_fast'").collect()
+    assert want and sorted((r.mmsi or "", r.ts, r.status) for r in got) == want

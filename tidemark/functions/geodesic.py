@@ -169,10 +169,7 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     coordinate gives NULL; equal points give 0.  Symmetric, correct across the
     antimeridian, at the poles and for nearly antipodal points.
 
-    The result is a long chain of projections.  Filter or join on columns computed
-    from the distance only after an aggregate (or a written table): the optimizer
-    pushes such predicates down by substituting every projection's expressions,
-    which grows exponentially on this chain.
+    The result can be filtered and joined on like any other column.
     """
     cols = df.columns
     staged = df.withColumns({
@@ -208,8 +205,9 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     _, sig12, cos2_alpha, cos_2sm = _azimuth_geometry(_c("sa1"), _c("ca1"))
     staged = staged.withColumns({_P + "sig": sig12, _P + "c2a": cos2_alpha, _P + "c2sm": cos_2sm})
     fallback = _arc_km(_c("sig"), F.sin(_c("sig")), F.cos(_c("sig")), _c("c2a"), _c("c2sm"))
-    staged = staged.withColumn(out, F.when(_c("ok"), _vincenty_km("f")).otherwise(fallback))
-    return staged.select(*[F.col(c) for c in cols], F.col(out))
+    km = F.when(_c("ok"), _vincenty_km("f")).otherwise(fallback)
+    # A one-row table function: the optimizer can't substitute the chain into later filters.
+    return staged.select(*[F.col(c) for c in cols], F.inline(F.array(F.struct(km.alias(out)))))
 
 
 def spherical_km_approx(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -1,7 +1,7 @@
 """PNG decoding and encoding with zlib and NumPy, for use inside Spark tasks.
 
-Decoding accepts complete, valid 8-bit PNG files: grey, grey with alpha, RGB, RGBA
-and palette images, plain or Adam7-interlaced.  Anything else, including truncated
+Decoding accepts complete, valid 8-bit PNG files: grey, grey with alpha, RGB and RGBA,
+plain or Adam7-interlaced.  Anything else, including truncated
 files, bad checksums and trailing garbage inside the image data, raises
 :class:`PngError` with a short reason, so callers can report the file instead of
 failing.  Encoding writes a lossless 8-bit grey or RGB file.
@@ -16,8 +16,8 @@ import numpy as np
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
-# Samples per pixel of each PNG colour type: grey, RGB, palette, grey+alpha, RGBA.
-_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# Samples per pixel of each accepted PNG colour type: grey, RGB, grey+alpha, RGBA.
+_CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
 
 # Adam7 passes as (x start, y start, x step, y step).
 _ADAM7 = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4),
@@ -94,14 +94,12 @@ def _unfilter(raw: np.ndarray, height: int, width: int, bpp: int) -> np.ndarray:
     return rec[1:, 1:].astype(np.uint8)
 
 
-def decode_png(buf: bytes) -> tuple[np.ndarray, int, np.ndarray | None]:
-    """Decode PNG bytes to ``(pixels, colour_type, palette)``.
+def decode_png(buf: bytes) -> tuple[np.ndarray, int]:
+    """Decode PNG bytes to ``(pixels, colour_type)``.
 
-    ``pixels`` is (height, width, samples) uint8 in the file's sample order; palette
-    images keep their indices and return the (n, 3) RGB palette.
+    ``pixels`` is (height, width, samples) uint8 in the file's sample order.
     """
     ihdr = None
-    palette = None
     idat = []
     seen_end = False
     for ctype, data in _chunks(buf):
@@ -109,10 +107,6 @@ def decode_png(buf: bytes) -> tuple[np.ndarray, int, np.ndarray | None]:
             if ctype != b"IHDR" or len(data) != 13:
                 raise PngError("first chunk is not a header")
             ihdr = struct.unpack(">IIBBBBB", data)
-        elif ctype == b"PLTE":
-            if len(data) % 3 or not data:
-                raise PngError("bad palette")
-            palette = np.frombuffer(data, dtype=np.uint8).reshape(-1, 3)
         elif ctype == b"IDAT":
             idat.append(data)
         elif ctype == b"IEND":
@@ -124,8 +118,6 @@ def decode_png(buf: bytes) -> tuple[np.ndarray, int, np.ndarray | None]:
         raise PngError("bad dimensions")
     if depth != 8 or ctype_ not in _CHANNELS or comp != 0 or filt != 0 or interlace > 1:
         raise PngError("unsupported PNG layout")
-    if ctype_ == 3 and palette is None:
-        raise PngError("palette image without palette")
     if not idat:
         raise PngError("no image data")
     bpp = _CHANNELS[ctype_]
@@ -156,21 +148,15 @@ def decode_png(buf: bytes) -> tuple[np.ndarray, int, np.ndarray | None]:
             pos += size
         if pos != raw_arr.size:
             raise PngError("image data has the wrong length")
-    if ctype_ == 3 and int(pixels.max(initial=0)) >= len(palette):
-        raise PngError("palette index out of range")
-    return pixels, ctype_, palette
+    return pixels, ctype_
 
 
-def to_bgr(pixels: np.ndarray, colour_type: int, palette: np.ndarray | None) -> np.ndarray:
+def to_bgr(pixels: np.ndarray, colour_type: int) -> np.ndarray:
     """(height, width, 3) uint8 in blue, green, red order; grey is copied, alpha dropped."""
     if colour_type in (0, 4):
         grey = pixels[:, :, 0]
         return np.repeat(grey[:, :, None], 3, axis=2)
-    if colour_type == 3:
-        rgb = palette[pixels[:, :, 0]]
-    else:
-        rgb = pixels[:, :, :3]
-    return np.ascontiguousarray(rgb[:, :, ::-1])
+    return np.ascontiguousarray(pixels[:, :, 2::-1])
 
 
 def luma(bgr: np.ndarray) -> np.ndarray:
@@ -181,11 +167,11 @@ def luma(bgr: np.ndarray) -> np.ndarray:
     return ((3735 * b + 19235 * g + 9798 * r + 16384) >> 15).astype(np.uint8)
 
 
-def to_grey(pixels: np.ndarray, colour_type: int, palette: np.ndarray | None) -> np.ndarray:
+def to_grey(pixels: np.ndarray, colour_type: int) -> np.ndarray:
     """(height, width) uint8: grey files keep their values, colour files take :func:`luma`."""
     if colour_type in (0, 4):
         return np.ascontiguousarray(pixels[:, :, 0])
-    return luma(to_bgr(pixels, colour_type, palette))
+    return luma(to_bgr(pixels, colour_type))
 
 
 def _chunk(ctype: bytes, data: bytes) -> bytes:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, functions as F
 
 # The export's time layout: dd/MM/yyyy HH:mm:ss, two-digit fields, hour 00-23,
 # minute and second 00-59, nothing before or after.
-REPORT_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+REPORT_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 REPORT_DATE_FORMAT = "dd/MM/yyyy"
 
 

@@ -22,29 +22,14 @@ IMAGE_SCHEMA = "image_id string, height int, width int, n_channels int, data bin
 
 _DECODED = IMAGE_SCHEMA + ", error string"
 _HIST = IMAGE_SCHEMA + ", hist array<bigint>"
-APPROX_SAMPLE = 65536
-
-
-def spread(listing: DataFrame) -> DataFrame:
-    """Give a folder listing at least one partition per core before pixel work.
-
-    Decoding costs far more per byte than reading, and a small listing (one Parquet
-    file, a few binaryFile splits) arrives in a handful of partitions, which would
-    leave most cores idle.  Large listings already have enough partitions and are
-    left as they are, so no shuffle is added where the scan is already parallel.
-    """
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    if listing.rdd.getNumPartitions() < cores:
-        return listing.repartition(cores)
-    return listing
 
 
 def _entries(listing: DataFrame) -> DataFrame:
-    return spread(listing.select(entry_name(F.col("path")).alias("image_id"), "content"))
+    return listing.select(entry_name(F.col("path")).alias("image_id"), "content")
 
 
 def _decode(row: dict):
-    """Decode one folder entry; returns (pixels, colour type, palette) or an error."""
+    """Decode one folder entry; returns (pixels, colour type) or an error."""
     content = row["content"]
     try:
         return png.decode_png(content if content is not None else b""), None
@@ -99,38 +84,27 @@ def load_grey(listing: DataFrame) -> DataFrame:
 def invalid_entries(listing: DataFrame, folder: str | None = None) -> DataFrame:
     """Entries that are not complete, valid 8-bit PNGs, with ``length`` and the reason.
 
-    Only the header and checksums are read for the verdict, and no pixels leave
-    the task.
+    Each entry is decoded to tell, but no pixels leave the task.
     """
     def kernel(row):
         _, err = _decode(row)
         if err is not None:
             yield {"image_id": row["image_id"], "length": row["length"], "reason": err}
 
-    entries = spread(listing.select(entry_name(F.col("path")).alias("image_id"), "length",
-                                    "content"))
+    entries = listing.select(entry_name(F.col("path")).alias("image_id"), "length", "content")
     out = map_rows(entries, kernel, "image_id string, length bigint, reason string")
     if folder is not None:
         out = out.select(F.lit(folder).alias("folder"), "*")
     return out
 
 
-def grey_with_histogram(listing: DataFrame, sample: int | None = None) -> DataFrame:
-    """Valid images as grey pixels plus ``hist``: 256 exact counts per image.
-
-    With ``sample`` set, images with more pixels than that count a fixed,
-    evenly spread subset of ``sample`` pixels instead (approximate histograms).
-    """
+def grey_with_histogram(listing: DataFrame) -> DataFrame:
+    """Valid images as grey pixels plus ``hist``: 256 exact counts per image."""
     def kernel(row):
         decoded, err = _decode(row)
-        if decoded is None:
-            return
-        grey = png.to_grey(*decoded)
-        flat = grey.ravel()
-        if sample is not None and flat.size > sample:
-            flat = flat[np.linspace(0, flat.size - 1, sample).astype(np.int64)]
-        yield {**_image_row(row["image_id"], grey),
-               "hist": raster.histogram(flat).tolist()}
+        if decoded is not None:
+            grey = png.to_grey(*decoded)
+            yield {**_image_row(row["image_id"], grey), "hist": raster.histogram(grey.ravel()).tolist()}
 
     return map_rows(_entries(listing), kernel, _HIST)
 
@@ -212,10 +186,15 @@ def noise_draws(budget: DataFrame, seed: int | str) -> DataFrame:
         return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"),
                       F.col(size).cast("bigint")).cast("int")
 
-    draws = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("n_noise") - 1),
-                        lambda i: F.struct(axis(i, "y", "height").alias("y"),
-                                           axis(i, "x", "width").alias("x")))
-    mask = F.when(F.col("n_noise") > 0, F.array_distinct(draws)).otherwise(
+    # A position is one integer until repeats are gone: Spark compares those by hash,
+    # but structs with one another.
+    width = F.col("width").cast("bigint")
+    places = F.array_distinct(F.transform(
+        F.sequence(F.lit(0).cast("bigint"), F.col("n_noise") - 1),
+        lambda i: axis(i, "y", "height") * width + axis(i, "x", "width")))
+    draws = F.transform(places, lambda p: F.struct(F.floor(p / width).cast("int").alias("y"),
+                                                   F.pmod(p, width).cast("int").alias("x")))
+    mask = F.when(F.col("n_noise") > 0, draws).otherwise(
         F.array().cast("array<struct<y:int,x:int>>"))
     return budget.withColumn("mask", mask)
 
@@ -240,17 +219,6 @@ def threshold_constant(grey: DataFrame, t: int = 127) -> DataFrame:
     return binarise_at(grey.select(*IMAGE_COLUMNS, F.lit(t).alias("threshold")))
 
 
-def clear_mask(binary: DataFrame) -> DataFrame:
-    """Set every ``mask`` position of one-channel images to 0 (pepper noise)."""
-    def kernel(row):
-        img = _pixels(row)[:, :, 0]
-        ys = np.fromiter((p["y"] for p in row["mask"] or []), dtype=np.int64)
-        xs = np.fromiter((p["x"] for p in row["mask"] or []), dtype=np.int64)
-        yield _image_row(row["image_id"], raster.clear_positions(img, ys, xs))
-
-    return map_rows(binary.select(*IMAGE_COLUMNS, "mask"), kernel, IMAGE_SCHEMA)
-
-
 def gaussian_blur(colour: DataFrame) -> DataFrame:
     """5x5 binomial blur of each channel; same size and channel count."""
     def kernel(row):

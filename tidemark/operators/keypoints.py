@@ -63,24 +63,3 @@ def corner_counts(detected: DataFrame) -> DataFrame:
     return detected.select(
         "image_id", F.size("corners").cast("long").alias("n_corners"),
         F.size(F.filter("corners", lambda c: c["kept"])).cast("long").alias("n_keypoints"))
-
-
-def draw_keypoints(colour: DataFrame, keypoints: DataFrame, ring: str = "9_16") -> DataFrame:
-    """Draw blue rings at given keypoints on colour images (images without any are copied).
-
-    ``keypoints`` has ``image_id, x, y``; they are gathered per image with a
-    partial aggregate and joined to the images on ``image_id``.
-    """
-    per_image = keypoints.groupBy("image_id").agg(
-        F.collect_list(F.struct("x", "y")).alias("points"))
-    joined = colour.join(per_image, "image_id", "left")
-
-    def kernel(row):
-        shape = (row["height"], row["width"], row["n_channels"])
-        bgr = np.frombuffer(row["data"], dtype=np.uint8).reshape(shape)
-        pts = row["points"] or []
-        xs = np.fromiter((p["x"] for p in pts), dtype=np.int64)
-        ys = np.fromiter((p["y"] for p in pts), dtype=np.int64)
-        yield _image_row(row["image_id"], raster.draw_rings(bgr, xs, ys, ring))
-
-    return map_rows(joined.select(*IMAGE_COLUMNS, "points"), kernel, IMAGE_SCHEMA)

@@ -99,13 +99,21 @@ def vessel_totals(stitched: DataFrame, keys: Sequence[str] = ("mmsi",)) -> DataF
     return stitched.groupBy(*keys).agg(F.sum("total_km").alias("total_km"))
 
 
-def period_totals(stitched: DataFrame, period: str) -> DataFrame:
+def period_totals(stitched: DataFrame, period: str,
+                  unit_seconds: int = DEFAULT_UNIT_SECONDS) -> DataFrame:
     """Plausible km and valid reports per vessel and UTC 'hour' or 'day'.
 
     Hour segments roll up to days exactly, because a leg belongs to the unit of its
     later report.
     """
-    start = F.col("unit") * F.lit(DEFAULT_UNIT_SECONDS)
+    if 3600 % unit_seconds:
+        raise ValueError("segments must divide the hour")
+    start = F.col("unit") * F.lit(unit_seconds)
+    if period == "hour" and unit_seconds < 3600:
+        hour = F.timestamp_seconds(F.floor(start / 3600) * 3600)
+        return (stitched.groupBy("mmsi", hour.alias("hour_start"))
+                .agg(F.sum("total_km").alias("total_km"),
+                     F.sum("n_reports").cast("long").alias("n_reports")))
     if period == "hour":
         return stitched.select("mmsi", F.timestamp_seconds(start).alias("hour_start"),
                                "total_km", "n_reports")

@@ -63,9 +63,8 @@ def median_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def median_levels_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate lower median from a fixed pixel sample of large images."""
-    hist = im.grey_with_histogram(read_listing(spark, tables_dir), sample=im.APPROX_SAMPLE)
-    return im.median_levels(hist)
+    """Lower median for very large images: exact, as decoding costs more than counting."""
+    return median_levels(spark, tables_dir)
 
 
 def noise_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:

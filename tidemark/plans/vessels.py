@@ -15,17 +15,8 @@ from tidemark.operators import tracks as tr
 
 
 def read_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw AIS report table stored as Parquet in ``tables_dir``.
-
-    A table stored as one small file arrives in one partition, which would parse
-    every time text in a single task; it is spread over the cores first.  A large
-    table already has a partition per file split and is read as it is.
-    """
-    reports = spark.read.parquet(f"{tables_dir.rstrip('/')}/ais_reports.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if reports.rdd.getNumPartitions() < cores:
-        return reports.repartition(cores)
-    return reports
+    """The raw AIS report table stored as Parquet in ``tables_dir``, split as its files are."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/ais_reports.parquet")
 
 
 def _legs(spark: SparkSession, tables_dir: str, keys=("mmsi",)) -> DataFrame:

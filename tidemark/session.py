@@ -26,11 +26,6 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark",
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
                .config("spark.driver.memory", "8g")
-               # Both rules trace expressions back through every projection; on the
-               # long projection chain of the geodesic they cost far more than they
-               # save.  Neither changes results.
-               .config("spark.sql.optimizer.runtime.bloomFilter.enabled", "false")
-               .config("spark.sql.constraintPropagation.enabled", "false")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in (extra or {}).items():

@@ -2,11 +2,11 @@
 
 Layout under one root folder (shared storage):
 
-* ``positions/``  valid reports, partitioned by UTC ``day`` and ``source_file``;
+* ``positions/``  valid reports, partitioned by ``source_file`` and UTC ``day``;
 * ``quarantine/`` rejected reports with their reasons, partitioned by ``source_file``;
 * ``segments/``   hour-segment summaries (see :mod:`tidemark.operators.segments`),
   partitioned by ``day``;
-* ``totals/``     one row per vessel with its plausible km;
+* ``totals/``     one row per vessel with its plausible km, in buckets of vessels;
 * ``files_done/`` the export files already applied.
 
 Applying an export file replaces that file's partitions, recomputes the summaries
@@ -20,7 +20,7 @@ days and vessels it touches, not by the size of the store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidemark.functions.time import utc_day
 from tidemark.operators.reports import with_report_checks
@@ -34,6 +34,20 @@ POSITIONS_SCHEMA = ("mmsi string, ts bigint, latitude float, longitude float, "
                     "mobile_type string, day date, source_file string")
 QUARANTINE_COLUMNS = ["report_time", "mmsi", "latitude", "longitude", "source_file",
                       "bad_time", "bad_position"]
+QUARANTINE_SCHEMA = ("report_time string, mmsi string, latitude float, longitude float, "
+                     "bad_time boolean, bad_position boolean, source_file string")
+TOTALS_SCHEMA = "mmsi string, total_km double, bucket int"
+BUCKETS = 32
+
+
+def _bucket(mmsi: Column) -> Column:
+    return F.pmod(F.xxhash64(mmsi), F.lit(BUCKETS)).cast("int")
+
+
+def _file_folder(name: str) -> str:
+    """The partition folder of an export file, special characters escaped as Spark does."""
+    return "source_file=" + "".join(
+        f"%{ord(c):02X}" if c < " " or c in "\"#%'*/:=?\\{[]^\x7f" else c for c in name)
 
 
 def _same_key(left: DataFrame, right: DataFrame, cols):
@@ -68,7 +82,8 @@ class TrackStore:
 
     def quarantine(self) -> DataFrame:
         """Rejected reports with ``bad_time`` and ``bad_position``."""
-        return self.spark.read.parquet(self._path("quarantine")).select(*QUARANTINE_COLUMNS)
+        return (self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self._path("quarantine"))
+                .select(*QUARANTINE_COLUMNS))
 
     def segments(self) -> DataFrame | None:
         if not exists(self._path("segments")):
@@ -77,11 +92,12 @@ class TrackStore:
 
     def totals(self) -> DataFrame:
         """Plausible km per vessel over everything applied so far."""
-        return self.spark.read.parquet(self._path("totals")).select("mmsi", "total_km")
+        return (self.spark.read.schema(TOTALS_SCHEMA).parquet(self._path("totals"))
+                .select("mmsi", "total_km"))
 
     def period_totals(self, period: str) -> DataFrame:
         """Plausible km and report counts per vessel and UTC 'hour' or 'day'."""
-        return period_totals(stitch_segments(self.segments()), period)
+        return period_totals(stitch_segments(self.segments()), period, self.unit_seconds)
 
     def files_done(self) -> set[str]:
         if not exists(self._path("files_done")):
@@ -94,17 +110,22 @@ class TrackStore:
     def ingest(self, reports: DataFrame) -> None:
         """Write the valid rows of ``reports`` to positions and the rest to quarantine.
 
-        Only the partitions of the files present in ``reports`` are replaced.
+        All that is stored of the files present in ``reports`` is replaced, so a
+        corrected file can be loaded again.  Other files are left alone.
         """
         checked = with_report_checks(reports)
         valid = (checked.filter(~F.col("bad_time") & ~F.col("bad_position"))
                  .withColumn("day", utc_day(F.col("ts"))).select(*POSITION_COLUMNS))
-        (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "source_file").parquet(self._path("positions")))
         rejected = (checked.filter(F.col("bad_time") | F.col("bad_position"))
                     .select(*QUARANTINE_COLUMNS))
-        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(self._path("quarantine")))
+        for row in reports.select("source_file").distinct().collect():
+            mine, folder = F.col("source_file") == row.source_file, _file_folder(row.source_file)
+            (valid.filter(mine).drop("source_file").write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy("day")
+             .parquet(f"{self._path('positions')}/{folder}"))
+            (rejected.filter(mine).drop("source_file").write.mode("overwrite")
+             .option("partitionOverwriteMode", "static")
+             .parquet(f"{self._path('quarantine')}/{folder}"))
 
     def _refresh_segments(self, touched: DataFrame, days: list) -> None:
         unit = F.floor(F.col("ts") / self.unit_seconds)
@@ -126,9 +147,18 @@ class TrackStore:
         mine = segs.join(vessels, _same_key(segs, vessels, ["mmsi"]), "left_semi")
         fresh = vessel_totals(stitch_segments(mine))
         if exists(self._path("totals")):
-            old = self.spark.read.parquet(self._path("totals"))
+            touched = [r.bucket for r in
+                       vessels.select(_bucket(F.col("mmsi")).alias("bucket")).distinct().collect()]
+            old = (self.spark.read.schema(TOTALS_SCHEMA).parquet(self._path("totals"))
+                   .filter(F.col("bucket").isin(touched)).select("mmsi", "total_km"))
             fresh = old.join(vessels, _same_key(old, vessels, ["mmsi"]), "left_anti").unionByName(fresh)
-        fresh.checkpoint(eager=True).write.mode("overwrite").parquet(self._path("totals"))
+        self._write_totals(fresh.checkpoint(eager=True))
+
+    def _write_totals(self, totals: DataFrame) -> None:
+        """Replace the buckets of these vessels; what is stored stays until all is written."""
+        (totals.withColumn("bucket", _bucket(F.col("mmsi"))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+         .parquet(self._path("totals")))
 
     def apply(self, reports: DataFrame) -> list[str]:
         """Apply the export files in ``reports`` that were not applied yet.
@@ -150,8 +180,7 @@ class TrackStore:
             self._refresh_segments(touched, days)
             self._refresh_totals(touched.select("mmsi").distinct())
         elif not exists(self._path("totals")):
-            self.spark.createDataFrame([], "mmsi string, total_km double").write.parquet(
-                self._path("totals"))
+            self._write_totals(self.spark.createDataFrame([], "mmsi string, total_km double"))
         (self.spark.createDataFrame([(n,) for n in todo], "source_file string")
          .write.mode("append").parquet(self._path("files_done")))
         return todo
