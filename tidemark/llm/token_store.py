@@ -90,7 +90,9 @@ def write_tokens(docs: DataFrame, vocabulary: str, folder: str, end_id: int = 0)
 
     def blocks(batches):
         encoder = _encoder(spec)
-        packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(shared), write_content_size=True)
+        ready = zstandard.ZstdCompressionDict(shared)
+        ready.precompute_compress(level=3)  # else every frame would digest it anew
+        packer = zstandard.ZstdCompressor(dict_data=ready, write_content_size=True)
         part, start = TaskContext.get().partitionId(), 0
         frames, keys, lengths, offsets = bytearray(), [], [], []
 
