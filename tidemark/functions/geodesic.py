@@ -230,3 +230,24 @@ def spherical_km_approx(lat1: Column, lon1: Column, lat2: Column, lon2: Column)
     y = F.when(sin_half > 0, (sig + F.sin(sig)) * F.cos(p) ** 2 * F.sin(q) ** 2 / sin_half
                ).otherwise(F.lit(0.0))
     return F.when(sig == 0, F.lit(0.0)).otherwise(WGS84_A_KM * (sig - WGS84_F / 2 * (x + y)))
+
+
+def earth_centred_km(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+    """A surface position as x, y and z in km from the Earth's centre.
+
+    Near positions have near coordinates everywhere, also at the poles and on both sides
+    of the antimeridian, so a plain grid of cubes finds neighbours.
+    """
+    lat, lon = F.radians(lat.cast("double")), F.radians(lon.cast("double"))
+    e2 = WGS84_F * (2 - WGS84_F)
+    normal = WGS84_A_KM / F.sqrt(1 - e2 * F.sin(lat) ** 2)
+    return (normal * F.cos(lat) * F.cos(lon), normal * F.cos(lat) * F.sin(lon),
+            normal * (1 - e2) * F.sin(lat))
+
+
+def surface_km(chord: Column) -> Column:
+    """The distance along the surface of positions a straight ``chord`` of a few km apart.
+
+    Up to 10 km within a millimetre of the ellipsoidal distance.
+    """
+    return chord + chord ** 3 / (24 * WGS84_A_KM ** 2)

@@ -7,6 +7,8 @@ inside Spark tasks, one image per row.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 
 # The 5-tap binomial kernel that a 5x5 Gaussian with automatic sigma reduces to.
@@ -130,3 +132,61 @@ def draw_rings(bgr: np.ndarray, xs: np.ndarray, ys: np.ndarray, ring: str = "9_1
         inside = (px >= 0) & (px < w) & (py >= 0) & (py < h)
         out[py[inside], px[inside]] = colour
     return out
+
+
+def split_level(counts: np.ndarray) -> int | None:
+    """The level that best splits a grey histogram into dark (at most it) and light.
+
+    Maximises n0 * n1 * (m0 - m1)**2 over the groups' pixel counts n and means m; ties
+    go to the lowest level.  None when all pixels have one value.  Exact integers, as
+    rounding could decide a tie.
+    """
+    counts = [int(c) for c in counts]
+    pixels, total = sum(counts), sum(level * c for level, c in enumerate(counts))
+    best, found = Fraction(0), None
+    dark = dark_total = 0
+    for level, count in enumerate(counts[:-1]):
+        dark, dark_total = dark + count, dark_total + level * count
+        if count and dark < pixels:  # an empty level splits as the one before it
+            light = pixels - dark
+            spread = Fraction((dark_total * light - (total - dark_total) * dark) ** 2, dark * light)
+            if spread > best:
+                best, found = spread, level
+    return found
+
+
+def largest_region(mask: np.ndarray) -> dict:
+    """Area, bounding box and centre of the largest set of True pixels that touch.
+
+    Pixels touch at sides and corners.  Of equally large sets the one met first counts,
+    row by row from the top left.  ``mask`` must hold a True pixel.
+    """
+    height, width = mask.shape
+    # Horizontal runs, numbered in reading order.  Two blank columns keep rows apart.
+    padded = np.zeros((height, width + 2), np.int8)
+    padded[:, 1:-1] = mask
+    steps = np.diff(padded.ravel(), prepend=0)
+    starts, ends = np.flatnonzero(steps == 1), np.flatnonzero(steps == -1) - 1
+    # The runs of the next row that each run touches are consecutive.
+    below = width + 2
+    first = np.searchsorted(ends, starts + below - 1)
+    touching = np.maximum(np.searchsorted(starts, ends + below + 1, side="right") - first, 0)
+    upper = np.repeat(np.arange(len(starts)), touching)
+    lower = np.arange(len(upper)) + np.repeat(first - np.cumsum(touching) + touching, touching)
+    label = np.arange(len(starts))
+    while (label[upper] != label[lower]).any():
+        low = np.minimum(label[upper], label[lower])
+        np.minimum.at(label, label[upper], low)
+        np.minimum.at(label, label[lower], low)
+        while (label[label] != label).any():
+            label = label[label]
+    lengths = ends - starts + 1
+    sizes = np.bincount(label, lengths)
+    mine = label == sizes.argmax()
+    y, left = np.divmod(starts[mine], below)
+    left, lengths = left - 1, lengths[mine]
+    right, area = left + lengths - 1, int(lengths.sum())
+    return {"area": area, "x_min": int(left.min()), "x_max": int(right.max()),
+            "y_min": int(y.min()), "y_max": int(y.max()),
+            "x_center": int(((left + right) * lengths).sum()) / 2 / area,
+            "y_center": int((y * lengths).sum()) / area}

@@ -15,28 +15,33 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules["tidemark"])
 
 
+OUTPUT_BYTES = 64 << 20
+
+
 def map_rows(df: DataFrame, kernel: Callable[[dict], Iterable[dict]],
-             schema: StructType | str) -> DataFrame:
+             schema: StructType | str, output_bytes: int = OUTPUT_BYTES) -> DataFrame:
     """Apply ``kernel`` to every row of ``df`` inside ``mapInArrow``.
 
     ``kernel`` takes one input row as a dict and yields zero or more output rows as
-    dicts matching ``schema``.  Rows stay in their partitions: no shuffle, and each
-    Arrow batch is converted once in each direction.
+    dicts matching ``schema``.  Rows stay in their partitions: no shuffle.  A batch is
+    sent on as soon as its binary values reach ``output_bytes``, so small files that
+    unpack to large images don't add up in memory.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(schema)
-    names = schema.fieldNames()
 
     def run(batches):
         for batch in batches:
-            cols = batch.to_pydict()
-            keys = list(cols)
-            out = {n: [] for n in names}
+            out, size = [], 0
             for i in range(batch.num_rows):
-                for rec in kernel({k: cols[k][i] for k in keys}):
-                    for n in names:
-                        out[n].append(rec[n])
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                for record in kernel(batch.slice(i, 1).to_pylist()[0]):
+                    out.append(record)
+                    size += sum(len(v) for v in record.values() if isinstance(v, bytes))
+                    if size >= output_bytes:
+                        yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+                        out, size = [], 0
+            if out:
+                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
     return df.mapInArrow(run, schema)

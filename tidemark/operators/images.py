@@ -262,6 +262,31 @@ def apply_function(images: DataFrame, fn, out_channels: int | None = None) -> Da
     return map_rows(images.select(*IMAGE_COLUMNS), kernel, IMAGE_SCHEMA)
 
 
+def measure_objects(listing: DataFrame) -> DataFrame:
+    """Size and place of the dark object in every valid photo of a listing.
+
+    The photo's own best grey level parts the object from its light background
+    (``threshold``); the largest connected dark region is the object.  A photo of a
+    single grey value has area 0 and nulls in the other columns.
+    """
+    def kernel(row):
+        decoded, _ = _decode(row)
+        if decoded is None:
+            return
+        grey = png.to_grey(*decoded)
+        grey = grey.reshape(grey.shape[:2])
+        found = dict.fromkeys(names) | {"image_id": row["image_id"], "area": 0}
+        found["threshold"] = raster.split_level(raster.histogram(grey.ravel()))
+        if found["threshold"] is not None:
+            found |= raster.largest_region(grey <= found["threshold"])
+        yield found
+
+    schema = ("image_id string, threshold int, area bigint, x_min int, x_max int, y_min int, "
+              "y_max int, x_center double, y_center double")
+    names = [column.split()[0] for column in schema.split(", ")]
+    return map_rows(_entries(listing), kernel, schema)
+
+
 def duplicate_entries(listing: DataFrame) -> DataFrame:
     """Folder entries whose bytes are identical to another entry's, with the group size.
 

@@ -159,3 +159,8 @@ def mapped(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries of the general image folder that are byte-identical copies of another."""
     return im.duplicate_entries(read_listing(spark, tables_dir))
+
+
+def kernel_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area, bounding box and centre of the nut in every photo, for sorting by size."""
+    return im.measure_objects(read_listing(spark, tables_dir, "kernel_photos"))
