@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import png
 from tidemark.operators import images as im
+from tidemark.operators._arrow import map_rows
 from tidemark.plans import image_catalog, image_jobs
 from tidemark.plans import images as P
 from tidemark.plans.sql import statement
@@ -156,9 +157,12 @@ def test_catalog_merge_is_idempotent(spark, odd):
     again = image_catalog.merge_listing(spark, root, listing, batch_seconds=3 * 86400)
     assert sorted((r.image_id, r.data) for r in again.collect()) == rows
     assert [k for k, _ in rows] == sorted(r.image_id for r in P.colour_images(spark, odd).collect())
+    # Merging again also leaves the report of undecodable entries complete.
+    bad = {r.image_id for r in P.invalid_files(spark, odd).filter("folder = 'image_files'").collect()}
+    assert {r.image_id for r in image_catalog.undecodable(spark, root).collect()} == bad and bad
     # An older entry never replaces a newer one.
     old = listing.withColumn("modification_time", F.col("modification_time") - F.expr("INTERVAL 400 DAYS"))
-    image_catalog.merge_entries(spark, root, old.withColumn("content", F.lit(b"junk")), "old")
+    image_catalog.merge_entries(spark, root, old.withColumn("content", F.lit(b"junk")))
     assert sorted((r.image_id, r.data) for r in image_catalog.catalog(spark, root).collect()) == rows
 
 
@@ -200,3 +204,27 @@ def test_many_noise_draws_stay_fast_and_distinct(spark):
     places = im.noise_draws(row, 1).select(F.inline("mask"))
     n, distinct, y, x = places.agg(F.count("*"), F.count_distinct("y", "x"), F.max("y"), F.max("x")).first()
     assert 480_000 < n == distinct and y < 3000 and x < 4000
+
+
+def test_jobs_read_back_names_that_look_hidden(spark, small):
+    listing = P.read_listing(spark, small).withColumn("path", F.regexp_replace("path", r"/([^/]*)$", "/.$1"))
+    out = job_folder(spark, "test-hidden")
+    valid = {r.image_id: r for r in image_jobs.im.load_colour(listing).collect()}
+    for _ in range(2):  # the second run finds everything written
+        rows = image_jobs.run_transforms(spark, listing, out, ("blur", "black_and_white")).collect()
+        assert sorted((r.transform, r.image_id) for r in rows) == sorted(
+            (t, name) for t in ("blur", "black_and_white") for name in valid)
+    assert image_jobs._missing(spark, listing, [f"{out}/blur"]).count() == listing.count() - len(valid)
+
+
+def test_small_output_batches_lose_nothing(spark, small):
+    listing = P.read_listing(spark, small).select("path", "length")
+    twice = map_rows(listing, lambda row: [{"path": row["path"], "data": b"12"}] * 2,
+                     "path string, data binary", output_bytes=3)
+    assert twice.groupBy("path").count().where("count = 2").count() == listing.count()
+
+
+def test_grey_from_colour_equals_grey_from_file(spark, odd):
+    listing = P.read_listing(spark, odd)
+    again = image_jobs.im.grey_of_colour(image_jobs.im.load_colour(listing)).collect()
+    assert sorted(again) == sorted(image_jobs.im.grey_with_histogram(listing).collect())

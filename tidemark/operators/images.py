@@ -20,12 +20,12 @@ from tidemark.sources.images import entry_name
 IMAGE_COLUMNS = ["image_id", "height", "width", "n_channels", "data"]
 IMAGE_SCHEMA = "image_id string, height int, width int, n_channels int, data binary"
 
-_DECODED = IMAGE_SCHEMA + ", error string"
+_DECODED = IMAGE_SCHEMA + ", length bigint, error string"
 _HIST = IMAGE_SCHEMA + ", hist array<bigint>"
 
 
 def _entries(listing: DataFrame) -> DataFrame:
-    return listing.select(entry_name(F.col("path")).alias("image_id"), "content")
+    return listing.select(entry_name(F.col("path")).alias("image_id"), "length", "content")
 
 
 def _decode(row: dict):
@@ -50,7 +50,7 @@ def _pixels(row: dict) -> np.ndarray:
 
 
 def decode_entries(listing: DataFrame, colour: bool | None = True) -> DataFrame:
-    """Decode every entry of a folder listing; undecodable ones keep an ``error``.
+    """Decode every entry of a folder listing; undecodable ones get an ``error`` and no pixels.
 
     ``colour`` True gives 3-channel blue-green-red data, False one grey channel and
     None the file's own layout (grey files one channel, colour files three).
@@ -59,14 +59,14 @@ def decode_entries(listing: DataFrame, colour: bool | None = True) -> DataFrame:
         decoded, err = _decode(row)
         if decoded is None:
             yield {"image_id": row["image_id"], "height": None, "width": None,
-                   "n_channels": None, "data": None, "error": err}
+                   "n_channels": None, "data": None, "length": row["length"], "error": err}
             return
         if colour is None:
             grey_file = decoded[1] in (0, 4)
             arr = png.to_grey(*decoded) if grey_file else png.to_bgr(*decoded)
         else:
             arr = png.to_bgr(*decoded) if colour else png.to_grey(*decoded)
-        yield {**_image_row(row["image_id"], arr), "error": None}
+        yield {**_image_row(row["image_id"], arr), "length": row["length"], "error": None}
 
     return map_rows(_entries(listing), kernel, _DECODED)
 
@@ -109,6 +109,15 @@ def grey_with_histogram(listing: DataFrame) -> DataFrame:
     return map_rows(_entries(listing), kernel, _HIST)
 
 
+def grey_of_colour(colour: DataFrame) -> DataFrame:
+    """Colour images as grey pixels plus ``hist``, equal to :func:`grey_with_histogram`."""
+    def kernel(row):
+        grey = png.luma(_pixels(row))
+        yield {**_image_row(row["image_id"], grey), "hist": raster.histogram(grey.ravel()).tolist()}
+
+    return map_rows(colour.select(*IMAGE_COLUMNS), kernel, _HIST)
+
+
 def histogram_rows(hist_images: DataFrame) -> DataFrame:
     """One row per image and grey level 0..255 with its pixel count ``n``."""
     return hist_images.select("image_id", F.posexplode("hist").alias("level", "n")).select(

@@ -4,7 +4,8 @@ The catalog state (Parquet, partitioned by a hash bucket of ``image_id``) keeps,
 image_id, the newest entry seen: its ``modification_time``, whether it decoded and,
 if so, its pixels.  Merging a batch of entries replaces a row only with a strictly
 newer entry; an older or equal one changes nothing, and a newest entry that does not
-decode removes the image from the catalog and is reported.  Only the buckets a
+decode removes the image from the catalog; the state keeps the reason, so the report of
+such entries stays complete however often a batch is merged.  Only the buckets a
 batch touches are rewritten, and each merge recomputes from the stored state, so
 merging a batch twice or again after a stop leaves the same catalog.
 """
@@ -26,10 +27,10 @@ def _bucket(col):
     return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
 
 
-def merge_entries(spark: SparkSession, root: str, entries: DataFrame, batch_key: str) -> None:
+def merge_entries(spark: SparkSession, root: str, entries: DataFrame) -> None:
     """Merge one batch of folder entries (``path, modification_time, length, content``)."""
     checkpoint_root(spark)
-    state_path, report_path = f"{root}/state", f"{root}/invalid/batch={batch_key}"
+    state_path = f"{root}/state"
     named = entries.withColumn("image_id", entry_name(F.col("path")))
     newest = Window.partitionBy("image_id").orderBy(F.col("modification_time").desc())
     named = (named.withColumn("__rank", F.row_number().over(newest))
@@ -43,21 +44,15 @@ def merge_entries(spark: SparkSession, root: str, entries: DataFrame, batch_key:
     else:
         state = None
     named = named.checkpoint(eager=True)
-    decoded = im.decode_entries(named.select("path", "content"), True)
-    fresh = (decoded.join(named.select("image_id", "modification_time", "length"), "image_id")
-             .withColumn("valid", F.col("error").isNull())
-             .withColumn("bucket", _bucket(F.col("image_id"))))
-    fresh = fresh.checkpoint(eager=True)
-    (fresh.filter(~F.col("valid"))
-     .select(F.lit("image_files").alias("folder"), "image_id", "length",
-             F.col("error").alias("reason"))
-     .write.mode("overwrite").parquet(report_path))
-    fresh = fresh.select(*CATALOG_COLUMNS, "valid", "bucket")
+    decoded = im.decode_entries(named.select("path", "length", "content"), True)
+    fresh = (decoded.join(named.select("image_id", "modification_time"), "image_id")
+             .withColumn("bucket", _bucket(F.col("image_id")))
+             .select(*CATALOG_COLUMNS, "length", "error", "bucket").checkpoint(eager=True))
     if state is not None:
         touched = fresh.select("bucket").distinct()
         kept = (state.join(F.broadcast(touched), "bucket", "left_semi")
                 .join(fresh.select("image_id"), "image_id", "left_anti"))
-        fresh = kept.select(*CATALOG_COLUMNS, "valid", "bucket").unionByName(fresh)
+        fresh = kept.unionByName(fresh)
     fresh = fresh.checkpoint(eager=True)
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(state_path))
@@ -65,7 +60,13 @@ def merge_entries(spark: SparkSession, root: str, entries: DataFrame, batch_key:
 
 def catalog(spark: SparkSession, root: str) -> DataFrame:
     """The current catalog: one row per image whose newest entry decodes."""
-    return spark.read.parquet(f"{root}/state").filter(F.col("valid")).select(*CATALOG_COLUMNS)
+    return spark.read.parquet(f"{root}/state").filter(F.col("error").isNull()).select(*CATALOG_COLUMNS)
+
+
+def undecodable(spark: SparkSession, root: str) -> DataFrame:
+    """Names whose newest entry does not decode: ``image_id, length, reason``."""
+    return (spark.read.parquet(f"{root}/state").filter(F.col("error").isNotNull())
+            .select("image_id", "length", F.col("error").alias("reason")))
 
 
 def merge_listing(spark: SparkSession, root: str, listing: DataFrame,
@@ -78,7 +79,7 @@ def merge_listing(spark: SparkSession, root: str, listing: DataFrame,
         "__batch", F.floor(F.unix_seconds(F.col("modification_time")) / batch_seconds))
     keys = sorted(r["__batch"] for r in keyed.select("__batch").distinct().collect())
     for key in keys:
-        merge_entries(spark, root, keyed.filter(F.col("__batch") == key).drop("__batch"), str(key))
+        merge_entries(spark, root, keyed.filter(F.col("__batch") == key).drop("__batch"))
     return catalog(spark, root)
 
 
