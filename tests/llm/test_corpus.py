@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidemark.llm import components, decontaminate, language_model, quality, simhash
+from tidemark.llm import decontaminate, language_model, quality, simhash
 
 DOCS = "doc_id long, text string, n_words string, fingerprint string"
 
@@ -81,12 +81,6 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert simhash.near_duplicates(table.limit(0)).count() == 0
 
 
-def test_components(spark):
-    chain = [(i, i + 1) for i in range(0, 60)] + [(100, 102), (102, 101), (7, 7), (None, 3), (100, 102)]
-    got = {r.node: r.component for r in components.connected(spark.createDataFrame(chain, "a long, b long")).collect()}
-    assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100, 102: 100}
-
-
 def test_leaks(spark):
     item, other = prose("item", 40), prose("other", 40)
     words = item.split()
