@@ -4,7 +4,7 @@ import duckdb
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidemark.functions import png
+from tidemark.functions import png, raster
 from tidemark.operators import images as im
 from tidemark.operators._arrow import map_rows
 from tidemark.plans import image_catalog, image_jobs
@@ -228,3 +228,21 @@ def test_grey_from_colour_equals_grey_from_file(spark, odd):
     listing = P.read_listing(spark, odd)
     again = image_jobs.im.grey_of_colour(image_jobs.im.load_colour(listing)).collect()
     assert sorted(again) == sorted(image_jobs.im.grey_with_histogram(listing).collect())
+
+
+def test_pixel_rows_rebuild_the_images(spark, small, monkeypatch):
+    monkeypatch.setattr(im, "_VALUES", 1000)  # several stretches for each image
+    images = {r.image_id: _np(r) for r in P.colour_images(spark, small).collect()}
+    found = P.pixels(spark, small).toPandas()
+    assert len(found) == sum(i.size for i in images.values())
+    for name, rows in found.groupby("image_id"):
+        assert np.array_equal(images[name][rows.y, rows.x, rows.c], rows.v)
+
+
+def test_corners_in_bands_equal_corners_at_once():
+    photo = np.random.default_rng(1).integers(0, 256, (40, 31), np.uint8)
+    for ring in ("9_16", "7_12", "5_8"):
+        whole = raster.fast_corners(photo, 10, ring)
+        assert len(whole[0])
+        for pixels in (1, 100, 500):
+            assert all(map(np.array_equal, whole, raster.fast_corners(photo, 10, ring, pixels)))

@@ -68,15 +68,30 @@ def clear_positions(image: np.ndarray, ys: np.ndarray, xs: np.ndarray) -> np.nda
     return out
 
 
-def fast_corners(grey: np.ndarray, threshold: int = 10, ring: str = "9_16"
+def fast_corners(grey: np.ndarray, threshold: int = 10, ring: str = "9_16",
+                 band_pixels: int = 1 << 18
                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """FAST segment-test corners as ``(xs, ys, scores)``.
 
     A pixel is a corner when some run of consecutive ring pixels, wrapping around,
     is entirely brighter than p + threshold or entirely darker than p - threshold.
     Its score is the largest threshold at which it still is one: over all runs, the
-    largest smallest absolute difference, minus 1.
+    largest smallest absolute difference, minus 1.  Large photos are tested in bands
+    of rows of about ``band_pixels``, which bounds the memory.
     """
+    offsets, _ = FAST_RINGS[ring]
+    border = 2 * max(max(abs(dx), abs(dy)) for dx, dy in offsets)
+    rows = max(1, band_pixels // max(1, grey.shape[1]))
+    found = []
+    for top in range(0, max(1, grey.shape[0] - border), rows):
+        xs, ys, scores = _segment_test(grey[top:top + rows + border], threshold, ring)
+        found.append((xs, ys + np.int32(top), scores))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def _segment_test(grey: np.ndarray, threshold: int, ring: str
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`fast_corners` of one band of rows."""
     offsets, run = FAST_RINGS[ring]
     radius = max(max(abs(dx), abs(dy)) for dx, dy in offsets)
     h, w = grey.shape

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ def map_rows(df: DataFrame, kernel: Callable[[dict], Iterable[dict]],
 
     ``kernel`` takes one input row as a dict and yields zero or more output rows as
     dicts matching ``schema``.  Rows stay in their partitions: no shuffle.  A batch is
-    sent on as soon as its binary values reach ``output_bytes``, so small files that
+    sent on as soon as its binary values and arrays reach ``output_bytes``, so small files that
     unpack to large images don't add up in memory.
     """
     if isinstance(schema, str):
@@ -37,7 +38,8 @@ def map_rows(df: DataFrame, kernel: Callable[[dict], Iterable[dict]],
             for i in range(batch.num_rows):
                 for record in kernel(batch.slice(i, 1).to_pylist()[0]):
                     out.append(record)
-                    size += sum(len(v) for v in record.values() if isinstance(v, bytes))
+                    size += sum(memoryview(v).nbytes for v in record.values()
+                                if isinstance(v, (bytes, np.ndarray)))
                     if size >= output_bytes:
                         yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
                         out, size = [], 0

@@ -23,6 +23,9 @@ IMAGE_SCHEMA = "image_id string, height int, width int, n_channels int, data bin
 _DECODED = IMAGE_SCHEMA + ", length bigint, error string"
 _HIST = IMAGE_SCHEMA + ", hist array<bigint>"
 
+# Pixel values that leave a task in one row.
+_VALUES = 1 << 20
+
 
 def _entries(listing: DataFrame) -> DataFrame:
     return listing.select(entry_name(F.col("path")).alias("image_id"), "length", "content")
@@ -109,6 +112,18 @@ def grey_with_histogram(listing: DataFrame) -> DataFrame:
     return map_rows(_entries(listing), kernel, _HIST)
 
 
+def grey_histograms(listing: DataFrame) -> DataFrame:
+    """As :func:`grey_with_histogram` without the pixels, which stay in the task."""
+    def kernel(row):
+        decoded, _ = _decode(row)
+        if decoded is not None:
+            grey = png.to_grey(*decoded)
+            yield {"image_id": row["image_id"], "height": grey.shape[0], "width": grey.shape[1],
+                   "hist": raster.histogram(grey.ravel())}
+
+    return map_rows(_entries(listing), kernel, "image_id string, height int, width int, hist array<bigint>")
+
+
 def grey_of_colour(colour: DataFrame) -> DataFrame:
     """Colour images as grey pixels plus ``hist``, equal to :func:`grey_with_histogram`."""
     def kernel(row):
@@ -239,21 +254,22 @@ def gaussian_blur(colour: DataFrame) -> DataFrame:
 def pixel_rows(images: DataFrame) -> DataFrame:
     """One row per image, row y, column x and channel c with its byte value ``v``."""
     def kernel(row):
-        yield {"image_id": row["image_id"], "height": row["height"], "width": row["width"],
-               "n_channels": row["n_channels"],
-               "values": np.frombuffer(row["data"], dtype=np.uint8).astype(np.int32).tolist()}
+        values = np.frombuffer(row["data"], np.uint8).astype(np.int32)
+        for start in range(0, len(values), _VALUES):
+            yield {"image_id": row["image_id"], "width": row["width"], "n_channels": row["n_channels"],
+                   "start": start, "values": values[start:start + _VALUES]}
 
     arrays = map_rows(images.select(*IMAGE_COLUMNS), kernel,
-                      "image_id string, height int, width int, n_channels int, values array<int>")
-    exploded = arrays.select("image_id", "width", "n_channels",
-                             F.posexplode("values").alias("i", "v"))
-    per_row = F.col("width") * F.col("n_channels")
+                      "image_id string, width int, n_channels int, start bigint, values array<int>")
+    exploded = arrays.select("image_id", "width", "n_channels", "start", F.posexplode("values").alias("i", "v"))
+    place = F.col("start") + F.col("i")
+    pixel = F.floor(place / F.col("n_channels"))
     return exploded.select(
         "image_id",
-        F.floor(F.col("i") / per_row).cast("int").alias("y"),
-        F.floor(F.pmod(F.col("i"), per_row) / F.col("n_channels")).cast("int").alias("x"),
-        F.pmod(F.col("i"), F.col("n_channels")).cast("int").alias("c"),
-        F.col("v").cast("int").alias("v"))
+        F.floor(pixel / F.col("width")).cast("int").alias("y"),
+        F.pmod(pixel, F.col("width")).cast("int").alias("x"),
+        F.pmod(place, F.col("n_channels")).cast("int").alias("c"),
+        "v")
 
 
 def apply_function(images: DataFrame, fn, out_channels: int | None = None) -> DataFrame:

@@ -20,12 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.functions.geodesic import spherical_km_approx, with_geodesic_km
-from tidemark.functions.time import utc_day, utc_hour_start
-from tidemark.operators.reports import valid_reports, with_report_checks
+from tidemark.operators.reports import valid_reports
 
 SPEED_LIMIT_KMH = 107.0
 DEFAULT_BUCKET_SECONDS = 3600
-LEG_STATUSES = ["first", "zero_dt", "too_fast", "ok"]
 
 _TK, _BUCKET, _NEXT = "__track", "__bucket", "__next_ts"
 
@@ -149,65 +147,6 @@ def longest_per_group(totals: DataFrame, group: str) -> DataFrame:
     return best.select(group, F.col("b.mmsi").alias("mmsi"), F.col("b.total_km").alias("total_km"))
 
 
-def leg_status_counts(legs: DataFrame) -> DataFrame:
-    """Legs per status; all four statuses present, 0 when none.
-
-    One conditional count per status in a single aggregate, so the result needs no
-    join with a list of statuses.
-    """
-    sums = legs.agg(*[F.count_if(F.col("status") == s).alias(s) for s in LEG_STATUSES])
-    return sums.select(F.inline(F.array(*[
-        F.struct(F.lit(s).alias("status"), F.col(s).cast("long").alias("n"))
-        for s in LEG_STATUSES])))
-
-
-def distance_by_period(legs: DataFrame, period: str) -> DataFrame:
-    """Plausible km and report count per vessel and UTC ``day`` or ``hour``.
-
-    A leg counts wholly in the period of its later report, so a vessel's periods sum
-    to its total.
-    """
-    if period == "day":
-        col, name = utc_day(F.col("ts")), "day"
-    elif period == "hour":
-        col, name = utc_hour_start(F.col("ts")), "hour_start"
-    else:
-        raise ValueError("period must be 'day' or 'hour'")
-    return (legs.withColumn(name, col).groupBy("mmsi", name)
-            .agg(F.sum(F.col("distance_km").cast("double")).alias("total_km"),
-                 F.count(F.lit(1)).alias("n_reports")))
-
-
-def jump_report(legs: DataFrame) -> DataFrame:
-    """Vessels with at least one 'too_fast' leg and the distance the limit removed."""
-    per_vessel = legs.groupBy("mmsi").agg(
-        F.count_if(F.col("status") == "too_fast").alias("too_fast_legs"),
-        F.count_if(F.col("status") == "zero_dt").alias("zero_dt_legs"),
-        F.sum(F.when(F.col("status") != "first", F.col("raw_km")).otherwise(F.lit(0.0)))
-         .alias("raw_total_km"),
-        F.sum(F.col("distance_km").cast("double")).alias("total_km"))
-    return per_vessel.filter(F.col("too_fast_legs") > 0)
-
-
-def track_summary(reports: DataFrame, limit_kmh: float = SPEED_LIMIT_KMH,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """One row per vessel with a valid report: counts, time span, leg outcomes, km."""
-    legs = report_legs(reports, ("mmsi",), limit_kmh, bucket_seconds)
-    per_vessel = legs.groupBy("mmsi").agg(
-        F.count(F.lit(1)).alias("n_reports"),
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.count_if(F.col("status") == "ok").alias("ok_legs"),
-        F.count_if(F.col("status").isin("zero_dt", "too_fast")).alias("rejected_legs"),
-        F.sum(F.col("distance_km").cast("double")).alias("total_km"))
-    invalid = (with_report_checks(reports.select("report_time", "mmsi", "latitude", "longitude"))
-               .filter(F.col("bad_time") | F.col("bad_position"))
-               .groupBy("mmsi").agg(F.count(F.lit(1)).alias("n_invalid")))
-    joined = per_vessel.join(invalid, per_vessel["mmsi"].eqNullSafe(invalid["mmsi"]), "left")
-    return joined.select(per_vessel["mmsi"], "n_reports",
-                         F.coalesce(F.col("n_invalid"), F.lit(0)).cast("long").alias("n_invalid"),
-                         "first_ts", "last_ts", "ok_legs", "rejected_legs", "total_km")
-
-
 def with_spherical_approx(legs: DataFrame, out: str = "approx_km") -> DataFrame:
     """Add Lambert's approximate leg length, a cheap screening distance."""
     return legs.withColumn(out, spherical_km_approx(

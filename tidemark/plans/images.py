@@ -49,17 +49,17 @@ def pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grey-level histogram per image, 256 rows each."""
-    return im.histogram_rows(im.grey_with_histogram(read_listing(spark, tables_dir)))
+    return im.histogram_rows(im.grey_histograms(read_listing(spark, tables_dir)))
 
 
 def cumulative_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running pixel count by grey level per image."""
-    return im.cumulative_rows(im.grey_with_histogram(read_listing(spark, tables_dir)))
+    return im.cumulative_rows(im.grey_histograms(read_listing(spark, tables_dir)))
 
 
 def median_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-median grey level (the binarisation threshold) per image."""
-    return im.median_levels(im.grey_with_histogram(read_listing(spark, tables_dir)))
+    return im.median_levels(im.grey_histograms(read_listing(spark, tables_dir)))
 
 
 def median_levels_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def median_levels_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def noise_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Black pixels after binarisation and the number of noise draws per image."""
-    hist = im.with_threshold(im.grey_with_histogram(read_listing(spark, tables_dir)))
+    hist = im.with_threshold(im.grey_histograms(read_listing(spark, tables_dir)))
     return im.with_noise_budget(hist).select("image_id", "black", "n_noise")
 
 
@@ -79,7 +79,7 @@ def collection_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     The 256-element arrays are summed with a partial aggregate per task, so only
     256 counts per task reach the final aggregate.
     """
-    rows = im.histogram_rows(im.grey_with_histogram(read_listing(spark, tables_dir)))
+    rows = im.histogram_rows(im.grey_histograms(read_listing(spark, tables_dir)))
     levels = rows.sparkSession.range(256).select(F.col("id").cast("int").alias("level"))
     totals = rows.groupBy("level").agg(F.sum("n").alias("n"))
     return (levels.join(F.broadcast(totals), "level", "left")
@@ -98,7 +98,7 @@ def blurred(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def noise_mask(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """Reproducible noise positions, about a tenth of each image's black pixels."""
-    hist = im.with_threshold(im.grey_with_histogram(read_listing(spark, tables_dir)))
+    hist = im.with_threshold(im.grey_histograms(read_listing(spark, tables_dir)))
     drawn = im.noise_draws(im.with_noise_budget(hist), seed)
     return drawn.select("image_id", F.inline("mask"))
 
