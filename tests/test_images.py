@@ -166,6 +166,29 @@ def test_catalog_merge_is_idempotent(spark, odd):
     assert sorted((r.image_id, r.data) for r in image_catalog.catalog(spark, root).collect()) == rows
 
 
+def test_catalog_follows_changes_without_rewriting(spark, small):
+    root = job_folder(spark, "test-catalog-changes")
+    listing = P.read_listing(spark, small)
+    count = image_catalog.merge_listing(spark, root, listing).count()
+    folder = f"{root}/versions".removeprefix("file:")
+    before = {n: os.stat(f"{folder}/{n}").st_mtime_ns for n in os.listdir(folder) if n.endswith(".parquet")}
+    name = image_catalog.catalog(spark, root).agg(F.min("image_id")).first()[0]
+    later = listing.filter(F.col("path").endswith(f"/{name}")).withColumn(
+        "modification_time", F.col("modification_time") + F.expr("INTERVAL 1 DAY"))
+    image_catalog.merge_entries(spark, root, later.withColumn("content", F.lit(b"junk")))
+    now = image_catalog.catalog(spark, root)
+    assert now.count() == count - 1 and not now.filter(F.col("image_id") == name).count()
+    assert image_catalog.undecodable(spark, root).filter(F.col("image_id") == name).count() == 1
+    assert before.items() <= {n: os.stat(f"{folder}/{n}").st_mtime_ns for n in os.listdir(folder)}.items()
+
+
+def test_a_function_maps_every_image(spark, small):
+    images = {r.image_id: _np(r) for r in P.colour_images(spark, small).collect()}
+    turned = im.apply_function(P.colour_images(spark, small), lambda pixels: pixels[::-1, :, 0]).collect()
+    assert len(turned) == len(images)
+    assert all((_np(r)[:, :, 0] == images[r.image_id][::-1, :, 0]).all() for r in turned)
+
+
 def test_png_rejects_are_reported_by_content(spark, odd):
     listing = P.read_listing(spark, odd).collect()
     report = {r.image_id for r in P.invalid_files(spark, odd).filter(

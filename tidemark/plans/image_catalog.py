@@ -1,13 +1,11 @@
 """A decoded-images catalog kept current by merging folder entries, keyed by file name.
 
-The catalog state (Parquet, partitioned by a hash bucket of ``image_id``) keeps, per
-image_id, the newest entry seen: its ``modification_time``, whether it decoded and,
-if so, its pixels.  Merging a batch of entries replaces a row only with a strictly
-newer entry; an older or equal one changes nothing, and a newest entry that does not
-decode removes the image from the catalog; the state keeps the reason, so the report of
-such entries stays complete however often a batch is merged.  Only the buckets a
-batch touches are rewritten, and each merge recomputes from the stored state, so
-merging a batch twice or again after a stop leaves the same catalog.
+The stored versions (Parquet) hold every entry that was the newest of its ``image_id`` when
+it was merged: its ``modification_time`` and its pixels, or why it does not decode.  A
+merge only appends; what is stored is never rewritten, however small the batch.  The
+catalog is the newest version of each image, without those whose newest does not decode.
+An entry that is not newer than the stored ones is skipped, so merging a batch twice or
+again after a stop leaves the same catalog.
 """
 
 from __future__ import annotations
@@ -15,57 +13,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.operators import images as im
-from tidemark.session import checkpoint_root, job_folder
-from tidemark.sources.files import exists
+from tidemark.session import job_folder, stored
+from tidemark.sources.files import exists, qualified
 from tidemark.sources.images import entry_name
 
-BUCKETS = 64
 CATALOG_COLUMNS = im.IMAGE_COLUMNS + ["modification_time"]
+_VERSIONS = im.IMAGE_SCHEMA + ", modification_time timestamp, length bigint, error string"
 
 
-def _bucket(col):
-    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    path = qualified(spark, f"{root}/versions")
+    return spark.read.schema(_VERSIONS).parquet(path) if exists(path) else spark.createDataFrame([], _VERSIONS)
+
+
+def _newest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of each image; only images with several are looked up."""
+    versions = _versions(spark, root)
+    replaced = (versions.groupBy(F.col("image_id").alias("__id"))
+                .agg(F.max("modification_time").alias("__newest"), F.count("*").alias("__n")).where("__n > 1"))
+    return versions.join(replaced, F.expr("image_id = __id AND modification_time < __newest"), "left_anti")
 
 
 def merge_entries(spark: SparkSession, root: str, entries: DataFrame) -> None:
     """Merge one batch of folder entries (``path, modification_time, length, content``)."""
-    checkpoint_root(spark)
-    state_path = f"{root}/state"
-    named = entries.withColumn("image_id", entry_name(F.col("path")))
-    newest = Window.partitionBy("image_id").orderBy(F.col("modification_time").desc())
-    named = (named.withColumn("__rank", F.row_number().over(newest))
-             .filter(F.col("__rank") == 1).drop("__rank"))
-    if exists(state_path):
-        state = spark.read.parquet(state_path)
-        seen = state.select("image_id", F.col("modification_time").alias("__seen"))
-        named = (named.join(seen, "image_id", "left")
-                 .filter(F.col("__seen").isNull()
-                         | (F.col("modification_time") > F.col("__seen"))).drop("__seen"))
-    else:
-        state = None
-    named = named.checkpoint(eager=True)
-    decoded = im.decode_entries(named.select("path", "length", "content"), True)
-    fresh = (decoded.join(named.select("image_id", "modification_time"), "image_id")
-             .withColumn("bucket", _bucket(F.col("image_id")))
-             .select(*CATALOG_COLUMNS, "length", "error", "bucket").checkpoint(eager=True))
-    if state is not None:
-        touched = fresh.select("bucket").distinct()
-        kept = (state.join(F.broadcast(touched), "bucket", "left_semi")
-                .join(fresh.select("image_id"), "image_id", "left_anti"))
-        fresh = kept.unionByName(fresh)
-    fresh = fresh.checkpoint(eager=True)
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(state_path))
+    seen = _versions(spark, root).groupBy("image_id").agg(F.max("modification_time").alias("__seen"))
+    newest = Window.partitionBy("image_id").orderBy(F.col("modification_time").desc(), "path")
+    named = stored(entries.withColumn("image_id", entry_name(F.col("path"))).join(seen, "image_id", "left")
+                   .filter(F.col("__seen").isNull() | (F.col("modification_time") > F.col("__seen")))
+                   .withColumn("__rank", F.row_number().over(newest)).filter(F.col("__rank") == 1))
+    if named.isEmpty():
+        return
+    (im.decode_entries(named.select("path", "length", "content"), True)
+     .join(named.select("image_id", "modification_time"), "image_id")
+     .select(*CATALOG_COLUMNS, "length", "error").write.mode("append").parquet(f"{root}/versions"))
 
 
 def catalog(spark: SparkSession, root: str) -> DataFrame:
     """The current catalog: one row per image whose newest entry decodes."""
-    return spark.read.parquet(f"{root}/state").filter(F.col("error").isNull()).select(*CATALOG_COLUMNS)
+    return _newest(spark, root).filter(F.col("error").isNull()).select(*CATALOG_COLUMNS)
 
 
 def undecodable(spark: SparkSession, root: str) -> DataFrame:
     """Names whose newest entry does not decode: ``image_id, length, reason``."""
-    return (spark.read.parquet(f"{root}/state").filter(F.col("error").isNotNull())
+    return (_newest(spark, root).filter(F.col("error").isNotNull())
             .select("image_id", "length", F.col("error").alias("reason")))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.plans.image_jobs import TRANSFORMS, read_written, run_transforms
+from tidemark.sources.files import qualified
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = ("path string, modificationTime timestamp, length bigint, "
@@ -20,6 +21,7 @@ def transforms_stream(spark: SparkSession, landing: str, out: str, checkpoint: s
     batch's undecodable entries go to ``<out>/invalid/batch=<id>``, so a batch
     replayed after a restart neither repeats nor skips an image.
     """
+    out = qualified(spark, out)
     stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).load(landing))
 

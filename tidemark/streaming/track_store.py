@@ -27,7 +27,7 @@ from tidemark.operators.reports import with_report_checks
 from tidemark.operators.segments import (DEFAULT_UNIT_SECONDS, period_totals, segment_summaries,
                                          stitch_segments, vessel_totals)
 from tidemark.session import checkpoint_root
-from tidemark.sources.files import exists
+from tidemark.sources.files import exists, qualified
 
 POSITION_COLUMNS = ["mmsi", "ts", "day", "latitude", "longitude", "mobile_type", "source_file"]
 POSITIONS_SCHEMA = ("mmsi string, ts bigint, latitude float, longitude float, "
@@ -64,7 +64,7 @@ class TrackStore:
     def __init__(self, spark: SparkSession, root: str,
                  unit_seconds: int = DEFAULT_UNIT_SECONDS):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root)
         self.unit_seconds = unit_seconds
         checkpoint_root(spark)
 
