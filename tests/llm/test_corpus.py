@@ -99,6 +99,17 @@ def test_leaks(spark):
     assert decontaminate.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_many_edits(spark):
+    # Made-up copies, alone in the corpus or beside many exact ones, with every 5th or 6th word replaced.
+    items = [prose(f"item {n}", 42) for n in range(12)]
+    edited = [" ".join("edit" if i % (5 + n % 2) == 4 else w for i, w in enumerate(item.split()))
+              for n, item in enumerate(items)]
+    table = docs(spark, [f"{prose(n)} {text} {prose(-n - 1)}" for n, text in enumerate(edited + items[:2] * 50)])
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = decontaminate.find_leaks(table, benchmark).where("doc_id < 12").collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(n, n) for n in range(12)]
+
+
 def test_language_model(spark):
     # Two made-up languages: the words before tell which one goes on.
     draw = random.Random(5)

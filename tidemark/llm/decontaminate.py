@@ -1,8 +1,8 @@
 """Benchmark items that leaked into training documents, exactly or edited.
 
-Short n-grams that are rare in the corpus act as seeds: a document that shares one with
-a test item is aligned with the item around that place (Smith-Waterman, by words), and
-the alignment's score decides.
+Short n-grams that occur in the corpus, but seldom, act as seeds: a document that shares
+one with a test item is aligned with the item around that place (Smith-Waterman, by
+words), and the alignment's score decides.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import bounded
 
 GRAM = 3       # words of a seed
-STRETCH = 4    # of so many neighbouring n-grams the rarest is a seed
+STRETCH = 4    # of so many neighbouring n-grams the rarest that occurs is a seed
+RARE = 1e-6    # n-grams of at most this share of the corpus' words are all seeds
+FEW = 20       # and so are those that occur no more often than this
 _WORD_BITS = 21
 _EDGES = ".,;:!?\"'()[]{}*#$%&"
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -88,6 +90,7 @@ class Items:
         self.words = [np.array([vocabulary[w] for w in s], np.int32) for s in split]
         self.grams = np.unique(np.concatenate([np.zeros(1, np.int64), *map(_grams, self.words)]))
         self.counts = np.zeros(len(self.grams), np.int64)
+        self.corpus_words = 0
 
     def numbered(self, texts: list[str | None], known: _Words) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of all texts with gaps between them, and where each text begins."""
@@ -102,16 +105,22 @@ class Items:
     def seeds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Seed n-grams in ascending order with the item and the place each comes from.
 
-        Every STRETCH neighbouring n-grams of an item include a seed, however common,
-        so any copied run of GRAM + STRETCH - 1 words is found.
+        An edited copy keeps only some of an item's n-grams, so every rare one is a seed.
+        In common text, the rarest of each STRETCH neighbours is one, with those up to
+        twice as frequent: the n-grams of a passage that was copied often are about
+        equally common.  N-grams that occur nowhere can't match and are left out.
         """
         found = set()
+        rare = max(FEW, int(RARE * self.corpus_words))
         for item, words in enumerate(self.words):
             grams = _grams(words)
             counts = self.counts[np.searchsorted(self.grams, grams)]
-            for k in range(max(1, len(grams) - STRETCH + 1) if len(grams) else 0):
-                place = k + int(counts[k:k + STRETCH].argmin())
-                found.add((int(grams[place]), item, place))
+            most = np.full(len(grams), rare)
+            for k in range(max(1, len(grams) - STRETCH + 1)):
+                near = counts[k:k + STRETCH]
+                if near.any():
+                    most[k:k + STRETCH] = np.maximum(most[k:k + STRETCH], 2 * near[near > 0].min())
+            found.update((int(grams[k]), item, int(k)) for k in np.flatnonzero((counts > 0) & (counts <= most)))
         table = np.array(sorted(found), np.int64).reshape(-1, 3)
         return table[:, 0], table[:, 1], table[:, 2]
 
@@ -135,21 +144,24 @@ def _memo(known: _Words) -> None:
 
 
 def _count(docs: DataFrame, items: Items) -> None:
-    """Set how often each of the items' n-grams occurs in the documents."""
+    """Set how often each of the items' n-grams occurs in the documents, and their words."""
 
     def run(batches):
         known, counts = _Words(items.vocabulary), np.zeros(len(items.grams), np.int64)
         for batch in bounded(batches, "text"):
             _memo(known)
-            grams = _grams(items.numbered(batch.column("text").to_pylist(), known)[0])
+            words, starts = items.numbered(batch.column("text").to_pylist(), known)
+            grams = _grams(words)
             at = _find(items.grams, grams[grams > 0])
             counts += np.bincount(at[at >= 0], minlength=len(counts))
+            counts[0] += len(words) - GRAM * len(starts)  # no n-gram is 0, so its place is free
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
 
     found = docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     for gram, n in found.toLocalIterator():  # no more rows than the block has n-grams
         items.counts[gram] = n
+    items.corpus_words, items.counts[0] = int(items.counts[0]), 0
 
 
 def _search(docs: DataFrame, items: Items, least: float, schema: str) -> DataFrame:
