@@ -65,3 +65,15 @@ def test_template_of_a_host_without_article_elements(spark):
     pages = spark.createDataFrame([(n, f"http://h.org/{n}", page.format(n)) for n in range(8)],
                                   "page_id long, url string, html string")
     assert {r.text for r in html_text.main_text(pages).collect()} == {f"Title {n} Body {n}" for n in range(8)}
+
+
+def test_layout_words_around_an_article():
+    def article(page):
+        return " ".join(b.text for b in html_text.blocks(page) if b.main)
+
+    for page in ("<div class='content has-sidebar'><article><p>Text</p></article></div>",
+                 "<article class='post social-share'><p>Text</p><div class='share'>Tell</div></article>",
+                 "<form id=search><div class='sidebar left'>Side<div><main><p>Text</p></main></div></div></form>"):
+        assert article(page) == "Text"
+    assert article("<article>Text</article><div class='related'><article>Other</article></div>") == "Text"
+    assert article("<article>Text<div class='comments'><article>Nice</article></div></article>") == "Text"

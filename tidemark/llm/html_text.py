@@ -40,6 +40,11 @@ _ASIDE_WORDS = set("ad ads adv advert advertisement advertising banner breadcrum
                    "complementary contentinfo cookie cookies disqus menu modal nav navbar navigation newsletter "
                    "notice notices pager pagination popup promo related search share sharing sidebar social sponsor "
                    "sponsored subscribe toolbar widget".split())
+# Those that may hold article elements of their own; all others only describe one that they wrap.
+_OTHER_ARTICLES = set("ad ads adv advert advertisement advertising aside comment comments dialog disqus footer menu "
+                      "nav popup promo related select sponsor sponsored svg widget".split())
+# Classes that say what stands beside an element, not what it is.
+_LAYOUT = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]+|[\w-]+[-_](?:closed|disabled|enabled|open)(?![\w-])")
 _PAGE_WORDS = {"footer", "header", "masthead"}  # may head an article, but then inside it
 
 
@@ -63,10 +68,11 @@ def blocks(page: str) -> list[Block]:
     """The page's blocks of text outside menus, forms, adverts, comments and the like.
 
     Character references are decoded and white space is one space.  Unclosed elements
-    end with the page; a tag or comment cut off at the end is dropped.
+    end with the page; a tag or comment cut off at the end is dropped.  An article or main
+    element counts even if it, or what it stands in, is labelled like a part of the layout.
     """
     found, parts, stack = [], [], []
-    skipped, depth, at = None, 0, 0
+    skipped, depth, at, wraps = None, 0, 0, False
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
@@ -85,6 +91,8 @@ def blocks(page: str) -> list[Block]:
             over = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = over.end() if over else len(page)
             continue
+        if skipped and wraps and name in _MAIN and not closing:
+            skipped = None
         if skipped:
             if name == skipped:
                 again = name in ("p", "li", "dt", "dd") and not closing  # these end where the next begins
@@ -104,11 +112,12 @@ def blocks(page: str) -> list[Block]:
             _close(stack, name)
             continue
         labels = {k.lower(): v.strip("\"'").lower() for k, v in _LABEL.findall(tag[3])}
-        said = set(re.split(r"[^a-z0-9]+", " ".join(labels.values())))
+        said = set(re.split(r"[^a-z0-9]+", _LAYOUT.sub("", " ".join(labels.values()))))
         inside = any(main for _, main in stack)
+        wraps = not inside and not (said | {name}) & _OTHER_ARTICLES
         aside = name in _ASIDE or name == "header" and not inside or bool(said & _ASIDE_WORDS) or (
             not inside and bool(said & _PAGE_WORDS))
-        if aside and name not in ("html", "body", "main"):
+        if aside and name not in ("html", "body", "main") and not (wraps and name in _MAIN):
             skipped, depth = name, 1
         elif name in _CONTAINERS:
             stack.append((f"{name}.{labels.get('class', '')}#{labels.get('id', '')}", name in _MAIN))
