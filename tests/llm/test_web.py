@@ -67,6 +67,17 @@ def test_template_of_a_host_without_article_elements(spark):
     assert {r.text for r in html_text.main_text(pages).collect()} == {f"Title {n} Body {n}" for n in range(8)}
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    page = "<body><div>Home</div><div class='c'><h2>Title {0}</h2><p>One {0}</p><p>Two {0}</p><p>Three {0}</p></div>{1}</body>"
+    # Page 0 stands there three times as it is and three times with another line below.
+    made = [page.format(n, "") for n in (0, 0, 0, 1, 2, 3, 4)] + [page.format(0, f"<p>Print {n}</p>") for n in range(3)]
+    for some in (made, made[:3]):
+        pages = spark.createDataFrame([(n, f"http://h.org/{n}", h) for n, h in enumerate(some)],
+                                      "page_id long, url string, html string")
+        got = {r.page_id: r.text for r in html_text.main_text(pages).collect()}
+        assert all("Title 0 One 0 Two 0 Three 0" in got[n] for n in (0, 1, 2, *range(7, len(some))))
+
+
 def test_layout_words_around_an_article():
     def article(page):
         return " ".join(b.text for b in html_text.blocks(page) if b.main)

@@ -2,16 +2,16 @@
 
 Pages of a host come from few templates.  Tokens (the tags of containers, and blocks of
 text) that occur in exactly the same pages equally often form an equivalence class; a
-class with enough tokens and pages is part of a template.  Its text is the same on
-every page and therefore not content; its containers are slots, and the slot with most
-other text holds the articles of a host whose markup does not name them.
+class with enough tokens and pages that encloses other text on each of them is part of a
+template.  Its text is not content; its containers are slots,
+and the slot with most other text holds the articles of a host whose markup does not
+name them.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -136,50 +136,59 @@ def templates(pages: DataFrame) -> DataFrame:
 
     Every token's occurrence vector over the pages is summed up in one hash, so that
     equal vectors are found by grouping and no host's pages have to meet in one place.
-    Only hosts with a template on pages without article elements are returned.
+    Pages of the same text count once.  Copies of an article share its blocks as pages
+    share a template, but differ in little else: a class counts if a container of its
+    own holds different text, or if at least half of its pages' text is not its own.
+    Pages with article elements are left out.
     """
     def tokens(batches):
         for batch in bounded(batches, "html"):
-            sums = defaultdict(lambda: [0, 0, 0])
-            for key, host, page in zip(*(c.to_pylist() for c in batch.columns)):
-                here = defaultdict(lambda: [0, 0])
+            rows = []
+            for page in batch.column("html").to_pylist():
                 found = blocks(page or "")
-                if any(b.main for b in found):
-                    continue
+                found, here = [] if any(b.main for b in found) else found, {}
                 for block in found:
-                    for token, size in ((f"t{_hash(block.text)}", 0), (f"s{block.slot}", len(block.text))):
-                        here[token][0] += 1
-                        here[token][1] += size
-                for token, (times, size) in here.items():
-                    seen = sums[host, token]
-                    seen[0] += 1
-                    # Summed modulo a prime near 2**40, far from overflow for millions of batches.
-                    place = times if token[0] == "t" else 1
-                    seen[1] = (seen[1] + _hash(f"{key} {place}")) % 1_099_511_627_689
-                    seen[2] += size
-            if sums:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in zip(*((*k, *v) for k, v in sums.items()))],
-                    ["host", "token", "pages", "vector", "size"])
-
-    found = (pages.select("page_id", host_of(F.col("url")).alias("host"), "html")
-             .mapInArrow(tokens, "host string, token string, pages long, vector long, size long")
-             .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.sum("size").alias("size"),
-                                           (F.sum("vector") % 1_099_511_627_689).alias("vector"))
+                    text = _hash(block.text)
+                    own = here.setdefault(f"t{text}", {"times": 0, "size": 0, "text": 0})
+                    own["times"] += 1
+                    own["size"] += len(block.text)
+                    around = here.setdefault(f"s{block.slot}", {"times": 1, "size": 0, "text": 0})
+                    around["size"] += len(block.text)
+                    around["text"] = _hash(f"{around['text']} {text}")
+                rows.append((_hash("\n".join(b.text for b in found)), sum(len(b.text) for b in found),
+                             [{"token": token, **values} for token, values in here.items()]))
+            digests, lengths, found = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host"), pa.array(digests, pa.int64()), pa.array(lengths, pa.int64()), pa.array(found, kind)],
+                ["host", "digest", "length", "tokens"])
+
+    kind = pa.list_(pa.struct([("token", pa.string()), *((c, pa.int64()) for c in ("times", "size", "text"))]))
+    distinct = (pages.select(host_of(F.col("url")).alias("host"), "html")
+                .mapInArrow(tokens, "host string, digest long, length long, "
+                                    "tokens array<struct<token: string, times: long, size: long, text: long>>")
+                .dropDuplicates(["host", "digest"]))
+    found = (distinct.select("host", "digest", "length", F.inline("tokens")).groupBy("host", "token")
+             .agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("digest", "times")).alias("vector"),
+                  F.sum("size").alias("size"), F.sum("length").alias("length"),
+                  (F.min("text") != F.max("text")).alias("differs"))
              .where(F.col("pages") >= LEAST_PAGES))
-    classes = found.groupBy("host", "pages", "vector").agg(F.collect_list(F.struct("size", "token")).alias("tokens"))
-    valid = classes.where(F.size("tokens") >= LEAST_TOKENS).select("host", F.inline("tokens"))
-    text = F.when(F.col("token").startswith("t"), F.substring("token", 2, 30).cast("long"))
-    slot = F.when(F.col("token").startswith("s"), F.struct("size", F.substring("token", 2, 1 << 20).alias("slot")))
-    return valid.groupBy("host").agg(F.collect_list(text).alias("fixed"), F.max(slot)["slot"].alias("slot"))
+    is_text = F.col("token").startswith("t")
+    classes = found.groupBy("host", "pages", "vector").agg(
+        F.collect_list(F.struct("size", "token")).alias("tokens"), F.max("differs").alias("differs"),
+        F.sum(F.when(is_text, F.col("size")).otherwise(0)).alias("own"), F.max("length").alias("length"))
+    valid = classes.where((F.size("tokens") >= LEAST_TOKENS) & (F.col("differs") | (2 * F.col("own") <= F.col("length"))))
+    text = F.when(is_text, F.substring("token", 2, 30).cast("long"))
+    slot = F.when(~is_text & (F.col("size") > 0), F.struct("size", F.substring("token", 2, 1 << 20).alias("slot")))
+    return (valid.select("host", F.inline("tokens")).groupBy("host")
+            .agg(F.collect_list(text).alias("fixed"), F.max(slot)["slot"].alias("slot")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page: its article without all around it.
 
     The article is what article or main elements hold.  Without them it is the text in
-    the slot that the host's template has for it, or else all text, both without what
-    the template repeats.  Blocks are joined in page order by one space.  A null page
+    the slot that the host's template has for it, or else all text, both
+    without what the template repeats.  Blocks are joined in page order by one space.  A null page
     and one without such text give an empty text; repeated rows are kept.
     """
     spark, folder = pages.sparkSession, new_folder(pages.sparkSession, "templates")
@@ -192,10 +201,11 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for page, fixed, slot in zip(*(batch.column(c).to_pylist() for c in ("html", "fixed", "slot"))):
                 found = blocks(page or "")
-                chosen = [b for b in found if b.main]
-                if not chosen:
-                    repeated = set(fixed or ())
-                    rest = [b for b in found if _hash(b.text) not in repeated]
+                repeated = set(fixed or ())
+                rest = [b for b in found if _hash(b.text) not in repeated]
+                if any(b.main for b in found):
+                    chosen = [b for b in found if b.main]
+                else:
                     chosen = [b for b in rest if b.slot == slot] or rest
                 texts.append(" ".join(b.text for b in chosen))
             yield pa.RecordBatch.from_arrays(
