@@ -67,6 +67,14 @@ def test_template_of_a_host_without_article_elements(spark):
     assert {r.text for r in html_text.main_text(pages).collect()} == {f"Title {n} Body {n}" for n in range(8)}
 
 
+def test_template_text_inside_article_elements(spark):
+    page = ("<body><div>Home</div><article><h1>Title {0}</h1><p>Body {0}</p><div>Tell your friends</div>"
+            "<div>Letters by post</div></article></body>")
+    pages = spark.createDataFrame([(n, f"http://h.org/{n}", page.format(n)) for n in range(8)],
+                                  "page_id long, url string, html string")
+    assert {r.text for r in html_text.main_text(pages).collect()} == {f"Title {n} Body {n}" for n in range(8)}
+
+
 def test_copies_of_an_article_are_no_template(spark):
     page = "<body><div>Home</div><div class='c'><h2>Title {0}</h2><p>One {0}</p><p>Two {0}</p><p>Three {0}</p></div>{1}</body>"
     # Page 0 stands there three times as it is and three times with another line below.

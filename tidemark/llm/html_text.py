@@ -3,7 +3,7 @@
 Pages of a host come from few templates.  Tokens (the tags of containers, and blocks of
 text) that occur in exactly the same pages equally often form an equivalence class; a
 class with enough tokens and pages that encloses other text on each of them is part of a
-template.  Its text is not content; its containers are slots,
+template.  Its text is not content, inside an article neither; its containers are slots,
 and the slot with most other text holds the articles of a host whose markup does not
 name them.
 """
@@ -139,21 +139,21 @@ def templates(pages: DataFrame) -> DataFrame:
     Pages of the same text count once.  Copies of an article share its blocks as pages
     share a template, but differ in little else: a class counts if a container of its
     own holds different text, or if at least half of its pages' text is not its own.
-    Pages with article elements are left out.
+    The slot comes from pages without article elements, and is null if there are none.
     """
     def tokens(batches):
         for batch in bounded(batches, "html"):
             rows = []
             for page in batch.column("html").to_pylist():
                 found = blocks(page or "")
-                found, here = [] if any(b.main for b in found) else found, {}
+                named, here = any(b.main for b in found), {}
                 for block in found:
                     text = _hash(block.text)
                     own = here.setdefault(f"t{text}", {"times": 0, "size": 0, "text": 0})
                     own["times"] += 1
                     own["size"] += len(block.text)
                     around = here.setdefault(f"s{block.slot}", {"times": 1, "size": 0, "text": 0})
-                    around["size"] += len(block.text)
+                    around["size"] += 0 if named else len(block.text)
                     around["text"] = _hash(f"{around['text']} {text}")
                 rows.append((_hash("\n".join(b.text for b in found)), sum(len(b.text) for b in found),
                              [{"token": token, **values} for token, values in here.items()]))
@@ -187,8 +187,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page: its article without all around it.
 
     The article is what article or main elements hold.  Without them it is the text in
-    the slot that the host's template has for it, or else all text, both
-    without what the template repeats.  Blocks are joined in page order by one space.  A null page
+    the slot that the host's template has for it, or else all text.  What the template
+    repeats is left out everywhere.  Blocks are joined in page order by one space.  A null page
     and one without such text give an empty text; repeated rows are kept.
     """
     spark, folder = pages.sparkSession, new_folder(pages.sparkSession, "templates")
@@ -204,7 +204,7 @@ def main_text(pages: DataFrame) -> DataFrame:
                 repeated = set(fixed or ())
                 rest = [b for b in found if _hash(b.text) not in repeated]
                 if any(b.main for b in found):
-                    chosen = [b for b in found if b.main]
+                    chosen = [b for b in rest if b.main]
                 else:
                     chosen = [b for b in rest if b.slot == slot] or rest
                 texts.append(" ".join(b.text for b in chosen))
