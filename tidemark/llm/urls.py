@@ -65,8 +65,8 @@ def judge(pages: DataFrame, rules: Sequence[Rule], bad_hosts: Sequence[str] = ()
           most: float = 0.75, z: float = 2.0) -> DataFrame:
     """Allows or blocks every page by its URL.
 
-    Rules decide first.  Their verdicts and hosts with a word of ``bad_hosts`` in their
-    name label URLs; a template is blocked if (bad + 1) / (labelled + 2) of its branch
+    Rules decide first, and only for the URLs they fit: they say nothing about other paths
+    of a host.  Hosts with a word of ``bad_hosts`` in their name label their other URLs; a template is blocked if (bad + 1) / (labelled + 2) of its branch
     exceeds ``most``.  Returns one row per input row: page_id, host, path, rule (null if
     none fits), verdict, template and bad_share.  A URL that is null or without ``://``
     has an empty host and path, and is judged like any other.
@@ -76,7 +76,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule], bad_hosts: Sequence[str] = ()
     suspect = reduce(Column.__or__, (host.contains(word) for word in bad_hosts), F.lit(False))
     judged = (split.withColumn("found", rule_for(host, path, rules)).withColumn("branches", branches(path))
               .withColumn("template", F.element_at("branches", -1))
-              .withColumn("bad", F.when(suspect, True).otherwise(~F.col("found.allow"))))
+              .withColumn("bad", F.when(F.col("found").isNull() & suspect, True)))
     templates = judged.groupBy("host", "template", "branches").agg(
         F.count("bad").alias("n"), F.sum(F.coalesce(F.col("bad").cast("int"), F.lit(0))).alias("bad"))
     nodes = templates.select("host", "template", "n", "bad", F.posexplode("branches").alias("depth", "node"))
