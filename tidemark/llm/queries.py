@@ -15,6 +15,11 @@ from tidemark.llm import (byte_codec, decontaminate, html_text, language_model,
                           token_store, urls)
 from tidemark.llm.batches import new_folder
 
+# Words of sites for adults, gambling, adverts, dubious medicine and spam.
+BAD_WORDS = ("ads adserver adult baccarat bet bets betting blackjack casino casinos cialis clickbait doorway escort "
+             "escorts gambling hentai jackpot nude pharma pills poker porn porno roulette sex slots spam sportsbook "
+             "viagra warez xxx").split()
+
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
@@ -82,7 +87,7 @@ def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
     rules = [("org/", True), ("example.org/es/", False), ("example.org/en/1", False),
              ("com/fr/", True), ("com/de/", False)]
     return urls.judge(spark.read.parquet(f"{tables}/pages.parquet"), rules,
-                      bad_hosts=["adult", "ads-", "bets", "casino", "pills", "spam"])
+                      bad_hosts=BAD_WORDS)
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

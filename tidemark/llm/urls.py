@@ -1,15 +1,16 @@
 """URL filtering by rules and, where none fits, by what is known of similar URLs.
 
 The paths of each host form a tree of templates, in which variable segments (numbers,
-hashes, long slugs) are wildcards.  Some URLs are labelled good or bad.  A branch whose
-share of bad URLs does not differ significantly from that of the branch above is merged
-into it; a template is blocked if its branch's smoothed share of bad URLs is high.
+hashes, long slugs) are wildcards.  URLs with a bad word in their path count as bad.  A
+branch whose share of bad URLs does not differ significantly from that of the branch
+above is merged into it; a template is blocked if its branch's smoothed share of bad URLs
+is high.  Host names are judged by their words over all hosts, so that a host of one page
+is judged like a large one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,27 @@ def branches(path: Column) -> Column:
                        lambda n: F.concat(F.lit("/"), F.array_join(F.slice(steps, 1, n), "/")))
 
 
+def _words(text: Column) -> Column:
+    """The distinct words between the dots, hyphens, slashes and other marks of a name or path."""
+    return F.array_distinct(F.filter(F.split(F.translate(text, _UPPER, _LOWER), "[-._/~+,;:=%]+"), lambda w: w != ""))
+
+
+def host_shares(hosts: DataFrame, bad_words: Column) -> DataFrame:
+    """host and host_share: how surely its name says that it is bad, from 0 to 1.
+
+    That is 1 with a bad word.  Other words count by the share of hosts with a bad word
+    among all that have them, smoothed by two good hosts; the highest share decides.
+    """
+    named = hosts.select("host").distinct().withColumn("words", _words(F.col("host")))
+    named = named.withColumn("bad", F.arrays_overlap("words", bad_words).cast("int"))
+    words = named.select("host", "bad", F.explode("words").alias("word"))
+    shares = (words.groupBy("word").agg((F.sum("bad") / (F.count("*") + 2)).alias("share"))
+              .where(F.col("share") > 0))
+    learned = words.join(shares, "word").groupBy("host").agg(F.max("share").alias("share"))
+    return named.join(learned, "host", "left").select(
+        "host", F.greatest(F.col("bad").cast("double"), F.coalesce("share", F.lit(0.0))).alias("host_share"))
+
+
 def _differs(own: Column, rest: Column, z: float) -> Column:
     """Whether two structs of n and bad have significantly different shares (two-proportion test)."""
     n, bad = own["n"] + rest["n"], own["bad"] + rest["bad"]
@@ -66,17 +88,19 @@ def judge(pages: DataFrame, rules: Sequence[Rule], bad_hosts: Sequence[str] = ()
     """Allows or blocks every page by its URL.
 
     Rules decide first, and only for the URLs they fit: they say nothing about other paths
-    of a host.  Hosts with a word of ``bad_hosts`` in their name label their other URLs; a template is blocked if (bad + 1) / (labelled + 2) of its branch
-    exceeds ``most``.  Returns one row per input row: page_id, host, path, rule (null if
+    of a host.  All others are blocked if their bad_share exceeds ``most``: the higher of
+    what the words of the host's name say and (bad + 1) / (URLs + 2) of the template's
+    branch, where URLs with one of ``bad_hosts`` as a whole word in their path are bad.
+    Returns one row per input row: page_id, host, path, rule (null if
     none fits), verdict, template and bad_share.  A URL that is null or without ``://``
     has an empty host and path, and is judged like any other.
     """
     host, path = F.col("host"), F.col("path")
     split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    suspect = reduce(Column.__or__, (host.contains(word) for word in bad_hosts), F.lit(False))
+    bad_words = F.array(*map(F.lit, bad_hosts)).cast("array<string>")
     judged = (split.withColumn("found", rule_for(host, path, rules)).withColumn("branches", branches(path))
               .withColumn("template", F.element_at("branches", -1))
-              .withColumn("bad", F.when(F.col("found").isNull() & suspect, True)))
+              .withColumn("bad", F.when(F.col("found").isNull(), F.arrays_overlap(_words(path), bad_words))))
     templates = judged.groupBy("host", "template", "branches").agg(
         F.count("bad").alias("n"), F.sum(F.coalesce(F.col("bad").cast("int"), F.lit(0))).alias("bad"))
     nodes = templates.select("host", "template", "n", "bad", F.posexplode("branches").alias("depth", "node"))
@@ -88,8 +112,9 @@ def judge(pages: DataFrame, rules: Sequence[Rule], bad_hosts: Sequence[str] = ()
     merged = F.aggregate(F.slice(level, 2, F.size("levels")), level[0], lambda above, own: F.when(
         _differs(own, F.struct((above["n"] - own["n"]).alias("n"), (above["bad"] - own["bad"]).alias("bad")), z),
         own).otherwise(above))
-    shares = levels.withColumn("branch", merged).select(
-        "host", "template", ((F.col("branch.bad") + 1) / (F.col("branch.n") + 2)).alias("bad_share"))
+    own = (F.col("branch.bad") + 1) / (F.col("branch.n") + 2)
+    shares = levels.withColumn("branch", merged).join(host_shares(templates, bad_words), "host").select(
+        "host", "template", F.greatest(own, "host_share").alias("bad_share"))
     allow = F.coalesce("found.allow", F.col("bad_share") <= most)
     return judged.join(shares, ["host", "template"], "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
