@@ -110,6 +110,17 @@ def test_leaks_with_many_edits(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(n, n) for n in range(12)]
 
 
+def test_rows_with_shared_or_no_ids(spark):
+    one, two, item = prose("one", 200), prose("two", 200), prose("item", 40)
+    table = spark.createDataFrame([(1, one), (2, one), (2, two), (None, two), (None, item), (3, item), (3, prose(3))],
+                                  "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(table).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(1, one), (2, two), (3, item), (3, prose(3))} and len(kept) == 4
+    clean = decontaminate.drop_contaminated(table, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in clean.collect()) == sorted(
+        [(1, one), (2, one), (2, two), (0, two), (3, prose(3))])
+
+
 def test_language_model(spark):
     # Two made-up languages: the words before tell which one goes on.
     draw = random.Random(5)

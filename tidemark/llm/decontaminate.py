@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import bounded
+from tidemark.session import stored
 
 GRAM = 3       # words of a seed
 STRETCH = 4    # of so many neighbouring n-grams the rarest that occurs is a seed
@@ -246,7 +247,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6, block:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
     """The documents without those that hold a benchmark item, columns unchanged.
 
-    Rows without doc_id stay, as they can't be told apart.
+    Rows are told apart by a key of their own, so null and shared ids do no harm.
     """
-    leaked = find_leaks(docs, benchmark, least).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")))
+    leaked = find_leaks(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark, least)
+    return rows.join(leaked.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")

@@ -178,10 +178,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The documents without those whose group has one with a smaller doc_id.
+    """One document of each group of near-duplicates, columns unchanged.
 
-    Columns are unchanged.  Of repeated rows one stays; rows without doc_id can't be
-    told apart and all different ones stay.
+    It is the one with the smallest doc_id, or any if none has one.  Rows are told apart
+    by a key of their own, so null and shared ids do no harm.
     """
-    spare = near_duplicates(docs, shingle, distance).where("doc_id != component_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")))
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    found = near_duplicates(rows.select(key.alias("doc_id"), "doc.text"), shingle, distance)
+    kept = found.where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
