@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (byte_codec, decontaminate, html_text, language_model, quality, simhash, token_counts,
-                          token_store, urls)
+from tidemark.llm import (byte_codec, decontaminate, html_text, language_model, piece_codec, quality, simhash,
+                          token_counts, token_store, urls)
 from tidemark.llm.batches import new_folder
 
 # Words of sites for adults, gambling, adverts, dubious medicine and spam.
@@ -44,6 +44,15 @@ def document_round_trip(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
 
 
+def document_piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """As :func:`document_round_trip`, with a sentencepiece model."""
+    model = _vocabulary("piece_bpe_32k.model")
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return piece_codec.decode_documents(piece_codec.encode_documents(_documents(spark, tables), model), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def stored_document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Writes all documents to a token store and returns what the store holds of each."""
     folder = new_folder(spark, "tokens")
