@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (byte_codec, decontaminate, html_text, language_model, piece_codec, quality, simhash,
+from tidemark.llm import (byte_codec, decontaminate, filter_audit, html_text, language_model, piece_codec, quality, simhash,
                           token_counts, token_store, urls)
 from tidemark.llm.batches import new_folder
 
@@ -102,3 +102,8 @@ def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The article of every web page as plain text."""
     return html_text.main_text(spark.read.parquet(f"{tables}/pages.parquet"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each quality filter removes per language, in every order of the filters."""
+    return filter_audit.audit_texts(_documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet"))
