@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (byte_codec, decontaminate, filter_audit, html_text, language_model, piece_codec, quality, simhash,
-                          token_counts, token_store, urls)
+from tidemark.llm import (byte_codec, decontaminate, filter_audit, html_text, language_model, lexical_search,
+                          piece_codec, quality, simhash, token_counts, token_store, urls)
 from tidemark.llm.batches import new_folder
 
 # Words of sites for adults, gambling, adverts, dubious medicine and spam.
@@ -107,3 +107,11 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
     """What each quality filter removes per language, in every order of the filters."""
     return filter_audit.audit_texts(_documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet"))
+
+
+def documents_like_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, to review what a model may have seen."""
+    folder = new_folder(spark, "lexical-index")
+    lexical_search.write_index(_documents(spark, tables), folder)
+    items = spark.read.parquet(f"{tables}/benchmark.parquet").select("item_id", "text")
+    return lexical_search.search(spark, folder, items)
