@@ -108,7 +108,7 @@ class Postings:
         pick = np.arange(len(best)), greatest
         return best.sum(axis=1), self._rows[np.where(one_impact[pick] >= two_impact[pick], one[pick], two[pick])]
 
-    def top(self, wanted: np.ndarray, k: int, least: int = 1, width: int = 32) -> tuple[np.ndarray, np.ndarray]:
+    def top(self, wanted: np.ndarray, k: int, least: int = 1, width: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """Rows and scores of the ``k`` best documents for the distinct terms ``wanted``.
 
         Only scores of ``least`` or more count; of equal scores the lower row is better.
