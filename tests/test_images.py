@@ -224,7 +224,7 @@ def test_duplicate_files_match_sql(spark, odd):
 
 def test_many_noise_draws_stay_fast_and_distinct(spark):
     row = spark.createDataFrame([("a", 3000, 4000, 500_000)], "image_id string, height int, width int, n_noise bigint")
-    places = im.noise_draws(row, 1).select(F.inline("mask"))
+    places = im.noise_positions(im.noise_draws(row, 1))
     n, distinct, y, x = places.agg(F.count("*"), F.count_distinct("y", "x"), F.max("y"), F.max("x")).first()
     assert 480_000 < n == distinct and y < 3000 and x < 4000
 
@@ -237,7 +237,8 @@ def test_jobs_read_back_names_that_look_hidden(spark, small):
         rows = image_jobs.run_transforms(spark, listing, out, ("blur", "black_and_white")).collect()
         assert sorted((r.transform, r.image_id) for r in rows) == sorted(
             (t, name) for t in ("blur", "black_and_white") for name in valid)
-    assert image_jobs._missing(spark, listing, [f"{out}/blur"]).count() == listing.count() - len(valid)
+    done = image_jobs.write_outputs(listing, {f"{out}/blur": lambda photo: photo.blur})
+    assert done.count() == listing.count() - len(valid)  # only what has no output is opened again
 
 
 def test_small_output_batches_lose_nothing(spark, small):
@@ -247,10 +248,42 @@ def test_small_output_batches_lose_nothing(spark, small):
     assert twice.groupBy("path").count().where("count = 2").count() == listing.count()
 
 
-def test_grey_from_colour_equals_grey_from_file(spark, odd):
-    listing = P.read_listing(spark, odd)
-    again = image_jobs.im.grey_of_colour(image_jobs.im.load_colour(listing)).collect()
-    assert sorted(again) == sorted(image_jobs.im.grey_with_histogram(listing).collect())
+def test_one_pass_equals_the_image_operators(spark, odd):
+    listing, out = P.read_listing(spark, odd), job_folder(spark, "test-one-pass")
+    got = {(r.transform, r.image_id): r.data for r in image_jobs.run_transforms(spark, listing, out, seed=5).collect()}
+    for name, images in {"black_and_white": P.binarised(spark, odd), "blur": P.blurred(spark, odd),
+                         "noise": P.noisy(spark, odd, seed=5)}.items():
+        rows = images.collect()
+        assert rows and all(got.pop((name, r.image_id)) == r.data for r in rows)
+    assert not got
+
+
+def test_each_entry_is_decoded_once(spark, small):
+    listing, out = P.read_listing(spark, small), job_folder(spark, "test-decodes")
+    opened = spark.sparkContext.accumulator(0)
+
+    def decode(row):
+        opened.add(1)
+        return im.decode_bgr(row)
+
+    folders = {f"{out}/{n}": lambda photo: photo.bgr for n in range(3)}
+    for name in folders:  # all folders at once, so no other entry is opened later
+        image_jobs.write_outputs(listing, folders, decode=decode)
+    assert opened.value == listing.count() + 2 * P.invalid_files(spark, small).filter("folder = 'image_files'").count()
+
+
+def test_keypoint_job_writes_overlays_and_report_and_resumes(spark, odd):
+    listing, out = P.read_listing(spark, odd, "kernel_photos"), job_folder(spark, "test-overlays")
+    want = {r.image_id: r.data for r in P.keypoint_overlays(spark, odd).collect()}
+    folder = out.removeprefix("file:")
+    for lost in ([], sorted(want)[:2]):
+        for name in lost:
+            os.remove(f"{folder}/{name}")
+        stamps = {n: os.stat(f"{folder}/{n}").st_mtime_ns for n in os.listdir(folder) if n in want}
+        assert {r.image_id: r.data for r in image_jobs.run_keypoint_overlay(spark, listing, out).collect()} == want
+        assert all(os.stat(f"{folder}/{n}").st_mtime_ns == t for n, t in stamps.items())
+        bad = {(r.image_id, r.folder) for r in spark.read.parquet(f"{out}/_invalid").collect()}
+        assert bad == {(r.image_id, "kernel_photos") for r in im.invalid_entries(listing).collect()}
 
 
 def test_pixel_rows_rebuild_the_images(spark, small, monkeypatch):

@@ -1,4 +1,5 @@
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -182,3 +183,23 @@ def test_draw_rings_only_touch_ring_pixels():
     changed = {(int(x), int(y)) for y, x in zip(*np.nonzero(out.any(axis=2)))}
     assert changed == {(4 + dx, 4 + dy) for dx, dy in raster.FAST_RINGS["9_16"][0]}
     assert (out[out.any(axis=2)] == [255, 0, 0]).all()
+
+
+def test_blur_in_bands_equals_blur_at_once():
+    draw = np.random.default_rng(7)
+    for shape in [(1, 1, 3), (3, 40, 3), (40, 3, 1), (57, 31, 3)]:
+        image = draw.integers(0, 256, shape, np.uint8)
+        for values in (1, 200, 1000):
+            assert np.array_equal(raster.gaussian_blur5(image, values), _blur_brute(image))
+
+
+def test_blur_memory_does_not_grow_with_height():
+    def extra(height):
+        image = np.zeros((height, 500, 3), np.uint8)
+        tracemalloc.start()
+        raster.gaussian_blur5(image)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak - image.nbytes  # the result is as large as the image
+
+    assert extra(8000) < extra(2000) + (1 << 20)

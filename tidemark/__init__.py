@@ -15,4 +15,11 @@ End-to-end jobs that read the stored tables live in :mod:`tidemark.plans`, strea
 variants in :mod:`tidemark.streaming`.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Ship this package's code with the tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

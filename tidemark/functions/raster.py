@@ -7,12 +7,13 @@ inside Spark tasks, one image per row.
 
 from __future__ import annotations
 
+import hashlib
 from fractions import Fraction
 
 import numpy as np
 
 # The 5-tap binomial kernel that a 5x5 Gaussian with automatic sigma reduces to.
-GAUSS5 = np.array([1, 4, 6, 4, 1], dtype=np.int64)
+GAUSS5 = np.array([1, 4, 6, 4, 1], dtype=np.uint16)
 
 # FAST rings as (dx, dy), in circular order, with the run of consecutive pixels each
 # needs: 16 pixels at radius 3 (9 needed), 12 at radius 2 (7) and 8 at radius 1 (5).
@@ -45,29 +46,54 @@ def _reflect_index(n: int, pad: int) -> np.ndarray:
     return np.where(idx >= n, period - idx, idx)
 
 
-def gaussian_blur5(pixels: np.ndarray) -> np.ndarray:
+def gaussian_blur5(pixels: np.ndarray, band_values: int = 1 << 20) -> np.ndarray:
     """5x5 binomial blur of each channel, rounded once: (sum + 128) >> 8.
 
     ``pixels`` is (height, width, channels) uint8; borders reflect without repeating
-    the edge pixel, repeatedly for tiny images.
+    the edge pixel, repeatedly for tiny images.  Rows are blurred in bands of about
+    ``band_values`` values, each with the two rows above and below, so that no more
+    memory is needed for a higher image than its own pixels and the result's.
     """
     h, w = pixels.shape[:2]
-    src = pixels.astype(np.int64)
-    rows = src[_reflect_index(h, 2)]
-    vert = sum(int(k) * rows[i:i + h] for i, k in enumerate(GAUSS5))
-    cols = vert[:, _reflect_index(w, 2)]
-    both = sum(int(k) * cols[:, j:j + w] for j, k in enumerate(GAUSS5))
-    return ((both + 128) >> 8).astype(np.uint8)
+    rows, columns = _reflect_index(h, 2), _reflect_index(w, 2)
+    band = max(1, band_values // max(1, w * pixels.shape[2]))
+    out = np.empty(pixels.shape, np.uint8)
+    for top in range(0, h, band):
+        n = min(band, h - top)
+        # The weights add up to 256, so sums fit in 16 bits.
+        source = pixels[rows[top:top + n + 4]].astype(np.uint16)
+        vertical = sum(k * source[i:i + n] for i, k in enumerate(GAUSS5))[:, columns]
+        out[top:top + n] = (sum(k * vertical[:, j:j + w] for j, k in enumerate(GAUSS5)) + np.uint16(128)) >> 8
+    return out
+
+
+def noise_places(seed: int | str, name: str, draws: int, height: int, width: int) -> np.ndarray:
+    """Places ``y * width + x`` of seeded draws, repeats included, as integers.
+
+    The same draws as :func:`tidemark.operators.images.noise_draws`: y and x come from the
+    first 32 bits of MD5 digests.
+    """
+    def axis(letter: str, size: int) -> np.ndarray:
+        digests = b"".join(hashlib.md5(f"{seed}:{name}:{i}:{letter}".encode(), usedforsecurity=False).digest()
+                           for i in range(draws))
+        return np.frombuffer(digests, ">u4")[::4].astype(np.int64) % size
+
+    return axis("y", height) * width + axis("x", width)
 
 
-def clear_positions(image: np.ndarray, ys: np.ndarray, xs: np.ndarray) -> np.ndarray:
-    """A copy of a one-channel image with the given positions set to 0."""
+def clear_places(image: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A copy of a one-channel image with the pixels at ``y * width + x`` set to 0."""
     out = image.copy()
-    if len(ys):
-        out[np.asarray(ys, dtype=np.int64), np.asarray(xs, dtype=np.int64)] = 0
+    out.ravel()[places] = 0
     return out
 
 
+def lower_median(counts: np.ndarray) -> int:
+    """The smallest grey level at or below which at least half of the pixels lie."""
+    running = np.cumsum(counts)
+    return int(np.searchsorted(2 * running, running[-1]))
+
+
 def fast_corners(grey: np.ndarray, threshold: int = 10, ring: str = "9_16",
                  band_pixels: int = 1 << 18
                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

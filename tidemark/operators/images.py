@@ -40,6 +40,11 @@ def _decode(row: dict):
         return None, str(exc)
 
 
+def decode_bgr(row: dict) -> np.ndarray:
+    """The blue-green-red pixels of one folder entry; raises PngError if it has none."""
+    return png.to_bgr(*png.decode_png(row["content"] or b""))
+
+
 def _image_row(image_id: str, arr: np.ndarray) -> dict:
     h, w = arr.shape[:2]
     c = 1 if arr.ndim == 2 else arr.shape[2]
@@ -124,15 +129,6 @@ def grey_histograms(listing: DataFrame) -> DataFrame:
     return map_rows(_entries(listing), kernel, "image_id string, height int, width int, hist array<bigint>")
 
 
-def grey_of_colour(colour: DataFrame) -> DataFrame:
-    """Colour images as grey pixels plus ``hist``, equal to :func:`grey_with_histogram`."""
-    def kernel(row):
-        grey = png.luma(_pixels(row))
-        yield {**_image_row(row["image_id"], grey), "hist": raster.histogram(grey.ravel()).tolist()}
-
-    return map_rows(colour.select(*IMAGE_COLUMNS), kernel, _HIST)
-
-
 def histogram_rows(hist_images: DataFrame) -> DataFrame:
     """One row per image and grey level 0..255 with its pixel count ``n``."""
     return hist_images.select("image_id", F.posexplode("hist").alias("level", "n")).select(
@@ -198,7 +194,7 @@ def with_noise_budget(thresholded: DataFrame, ratio_tenths: int = 1) -> DataFram
 
 
 def noise_draws(budget: DataFrame, seed: int | str) -> DataFrame:
-    """Add ``mask``: the distinct (y, x) positions of ``n_noise`` seeded draws.
+    """Add ``places``: where ``n_noise`` seeded draws fall, each place ``y * width + x`` once.
 
     Draw i takes its row from the first 8 hex digits of md5('seed:image_id:i:y') and
     its column from md5('seed:image_id:i:x'), each modulo the axis length: uniform,
@@ -210,31 +206,31 @@ def noise_draws(budget: DataFrame, seed: int | str) -> DataFrame:
         return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"),
                       F.col(size).cast("bigint")).cast("int")
 
-    # A position is one integer until repeats are gone: Spark compares those by hash,
-    # but structs with one another.
+    # Integers, as Spark compares those by hash, but structs with one another.
     width = F.col("width").cast("bigint")
     places = F.array_distinct(F.transform(
         F.sequence(F.lit(0).cast("bigint"), F.col("n_noise") - 1),
         lambda i: axis(i, "y", "height") * width + axis(i, "x", "width")))
-    draws = F.transform(places, lambda p: F.struct(F.floor(p / width).cast("int").alias("y"),
-                                                   F.pmod(p, width).cast("int").alias("x")))
-    mask = F.when(F.col("n_noise") > 0, draws).otherwise(
-        F.array().cast("array<struct<y:int,x:int>>"))
-    return budget.withColumn("mask", mask)
+    return budget.withColumn("places", F.when(F.col("n_noise") > 0, places).otherwise(F.array().cast("array<bigint>")))
+
+
+def noise_positions(drawn: DataFrame) -> DataFrame:
+    """One row per image and noise position: ``image_id, y, x``."""
+    rows = drawn.select("image_id", F.col("width").cast("bigint").alias("width"), F.explode("places").alias("place"))
+    return rows.select("image_id", F.floor(F.col("place") / F.col("width")).cast("int").alias("y"),
+                       F.pmod("place", "width").cast("int").alias("x"))
 
 
 def binarise_at(thresholded: DataFrame, with_mask: bool = False) -> DataFrame:
-    """Binarise grey images at their ``threshold`` column; clear ``mask`` positions too."""
+    """Binarise grey images at their ``threshold`` column; ``with_mask`` clears ``places`` too."""
     def kernel(row):
         grey = _pixels(row)[:, :, 0]
         out = raster.binarise(grey, row["threshold"])
-        if with_mask and row["mask"]:
-            ys = np.fromiter((p["y"] for p in row["mask"]), dtype=np.int64)
-            xs = np.fromiter((p["x"] for p in row["mask"]), dtype=np.int64)
-            out = raster.clear_positions(out, ys, xs)
+        if with_mask:
+            out = raster.clear_places(out, row["places"])
         yield _image_row(row["image_id"], out)
 
-    cols = IMAGE_COLUMNS + ["threshold"] + (["mask"] if with_mask else [])
+    cols = IMAGE_COLUMNS + ["threshold"] + (["places"] if with_mask else [])
     return map_rows(thresholded.select(*cols), kernel, IMAGE_SCHEMA)
 
 

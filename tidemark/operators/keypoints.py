@@ -18,6 +18,18 @@ FAST_THRESHOLD = 10
 _CORNERS = "array<struct<x:int,y:int,score:int,kept:boolean>>"
 
 
+def _find(grey: np.ndarray, threshold: int, ring: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Corners of one image as x, y and score, and which of them outscore their neighbours."""
+    xs, ys, scores = raster.fast_corners(grey, threshold, ring)
+    return xs, ys, scores, raster.suppress_non_maxima(*grey.shape, xs, ys, scores)
+
+
+def overlay(bgr: np.ndarray, grey: np.ndarray, threshold: int = FAST_THRESHOLD, ring: str = "9_16") -> np.ndarray:
+    """A copy of a colour image with a blue ring around every kept corner of its grey version."""
+    xs, ys, _, kept = _find(grey, threshold, ring)
+    return raster.draw_rings(bgr, xs[kept], ys[kept], ring)
+
+
 def detect(listing: DataFrame, threshold: int = FAST_THRESHOLD, ring: str = "9_16",
            draw: bool = False) -> DataFrame:
     """Per valid image: ``corners`` (x, y, score, kept) and optionally the overlay.
@@ -36,8 +48,7 @@ def detect(listing: DataFrame, threshold: int = FAST_THRESHOLD, ring: str = "9_1
         if decoded is None:
             return
         grey = png.to_grey(*decoded)
-        xs, ys, scores = raster.fast_corners(grey, threshold, ring)
-        kept = raster.suppress_non_maxima(grey.shape[0], grey.shape[1], xs, ys, scores)
+        xs, ys, scores, kept = _find(grey, threshold, ring)
         corners = [{"x": int(x), "y": int(y), "score": int(s), "kept": bool(k)}
                    for x, y, s, k in zip(xs, ys, scores, kept)]
         out = {"image_id": row["image_id"], "corners": corners}

@@ -99,8 +99,7 @@ def blurred(spark: SparkSession, tables_dir: str) -> DataFrame:
 def noise_mask(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """Reproducible noise positions, about a tenth of each image's black pixels."""
     hist = im.with_threshold(im.grey_histograms(read_listing(spark, tables_dir)))
-    drawn = im.noise_draws(im.with_noise_budget(hist), seed)
-    return drawn.select("image_id", F.inline("mask"))
+    return im.noise_positions(im.noise_draws(im.with_noise_budget(hist), seed))
 
 
 def binarised(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,6 @@ from pyspark.sql.types import StructType
 
 from tidemark.sources.files import TEMPORARY_NAME, resolve
 
-LISTING_COLUMNS = ["path", "modification_time", "length", "content"]
-
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List a flat folder with Spark's ``binaryFile`` source, one row per file.

@@ -26,12 +26,7 @@ def transforms_stream(spark: SparkSession, landing: str, out: str, checkpoint: s
               .option("maxFilesPerTrigger", files_per_batch).load(landing))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            run_transforms(spark, batch, out, TRANSFORMS, seed,
-                           report_to=f"{out}/invalid/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        run_transforms(spark, batch, out, TRANSFORMS, seed, report_to=f"{out}/invalid/batch={batch_id}")
 
     query = (stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint)
