@@ -53,6 +53,24 @@ def test_csv_exports_read_back_as_written(spark, odd):
     assert text(got) == text(want)
 
 
+def test_csv_text_may_hold_line_breaks(spark, small):
+    # Made up for the test: line breaks, quotes and separators inside the text fields.
+    folder = job_folder(spark, "test-csv-lines")
+    texts = ["two\nlines", "two\rlines", "two\r\nlines", 'a "quoted", name\n', "\n", "plain"]
+    reports = V.read_reports(spark, small).limit(1).drop("ship_name", "mmsi").crossJoin(
+        spark.createDataFrame([(t, f"00{n}\n") for n, t in enumerate(texts)], "ship_name string, mmsi string"))
+    columns = V.read_reports(spark, small).columns
+    write_daily_csv(reports.select(*columns), folder)
+    assert sorted(r.mmsi for r in read_ais_csv(spark, folder).collect()) == [f"00{n}\n" for n in range(len(texts))]
+
+
+def test_exports_without_line_breaks_can_be_split(spark, small):
+    folder = job_folder(spark, "test-csv-splits")
+    write_daily_csv(V.read_reports(spark, small), folder)
+    whole, split = read_ais_csv(spark, folder), read_ais_csv(spark, folder, line_breaks=False)
+    assert sorted(map(repr, whole.collect())) == sorted(map(repr, split.collect()))
+
+
 def test_plain_paths_get_the_default_file_system(spark):
     assert qualified(spark, "/data/out") == "file:/data/out"
     assert qualified(spark, "s3a://bucket/out/") == "s3a://bucket/out"

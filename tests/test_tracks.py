@@ -190,3 +190,20 @@ def test_legs_can_be_filtered_by_what_the_distance_decides(spark, small):
     want = sorted((r.mmsi or "", r.ts, r.status) for r in legs.collect() if r.status == "too_fast")
     got = legs.filter("status = 'too_fast'").collect()
     assert want and sorted((r.mmsi or "", r.ts, r.status) for r in got) == want
+
+
+def test_leg_speeds_equal_plain_arithmetic(spark, odd):
+    """Speeds of every leg from its stored distance, with legs of no duration among them."""
+    legs = V.leg_distances(spark, odd).filter("prev_ts IS NOT NULL").collect()
+    want = sorted((r.mmsi or "", r.ts, r.prev_ts, r.ts - r.prev_ts,
+                   -1.0 if r.ts == r.prev_ts else r.raw_km / (r.ts - r.prev_ts) * 3600) for r in legs)
+    got = sorted((r.mmsi or "", r.ts, r.prev_ts, r.dt_s, -1.0 if r.speed_kmh is None else r.speed_kmh)
+                 for r in V.leg_speeds(spark, odd).collect())
+    assert [g[:4] for g in got] == [w[:4] for w in want] and any(w[3] == 0 for w in want)
+    assert all(abs(g[4] - w[4]) <= 1e-9 * max(1, w[4]) for g, w in zip(got, want))
+    assert all(dt >= 0 for *_, dt, _ in got)
+    # Known: a quarter degree on the equator in half an hour.
+    known = V.tr.previous_fix(rp.valid_reports(_reports(spark, {"1": [(0, 0), (1800, 0.25), (1800, 0.25)]})))
+    speeds = tr.with_leg_speed(tr.with_leg_distance(known.filter("prev_ts IS NOT NULL"))).select("dt_s", "speed_kmh").collect()
+    by_duration = {r.dt_s: r.speed_kmh for r in speeds}
+    assert by_duration == {0: None, 1800: pytest.approx(2 * QUARTER, abs=1e-4)}

@@ -15,18 +15,21 @@ AIS_CSV_SCHEMA = StructType([
 ])
 
 
-def read_ais_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_ais_csv(spark: SparkSession, paths: str | list[str], line_breaks: bool = True) -> DataFrame:
     """Read AIS CSV exports with a fixed, positional five-column schema.
 
     The header row is skipped without looking at its names, columns after the fifth
     are dropped, an unparsable number or a short row gives NULL (``PERMISSIVE``; no
-    row is dropped), and text keeps its blanks and leading zeros.
+    row is dropped), and text keeps its blanks and leading zeros.  Quoted text may hold
+    line breaks, for which each file is read by one task; ``line_breaks=False`` reads
+    exports known to have none in splits.
     """
     return (spark.read.schema(AIS_CSV_SCHEMA)
             .option("header", True).option("enforceSchema", True)
             .option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("recursiveFileLookup", True)
+            .option("multiLine", line_breaks).option("lineSep", "\n")
             .csv(paths))
 
 
@@ -39,6 +42,6 @@ def write_daily_csv(reports: DataFrame, folder: str) -> None:
     (reports.withColumn("export", F.col("source_file"))
      .repartition("export")
      .write.mode("overwrite").partitionBy("export")
-     .option("header", True)
+     .option("header", True).option("lineSep", "\n")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(folder))

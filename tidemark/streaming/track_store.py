@@ -26,7 +26,7 @@ from tidemark.functions.time import utc_day
 from tidemark.operators.reports import with_report_checks
 from tidemark.operators.segments import (DEFAULT_UNIT_SECONDS, period_totals, segment_summaries,
                                          stitch_segments, vessel_totals)
-from tidemark.session import checkpoint_root
+from tidemark.session import checkpoint_root, stored
 from tidemark.sources.files import exists, qualified
 
 POSITION_COLUMNS = ["mmsi", "ts", "day", "latitude", "longitude", "mobile_type", "source_file"]
@@ -44,12 +44,6 @@ def _bucket(mmsi: Column) -> Column:
     return F.pmod(F.xxhash64(mmsi), F.lit(BUCKETS)).cast("int")
 
 
-def _file_folder(name: str) -> str:
-    """The partition folder of an export file, special characters escaped as Spark does."""
-    return "source_file=" + "".join(
-        f"%{ord(c):02X}" if c < " " or c in "\"#%'*/:=?\\{[]^\x7f" else c for c in name)
-
-
 def _same_key(left: DataFrame, right: DataFrame, cols):
     cond = None
     for c in cols:
@@ -78,12 +72,12 @@ class TrackStore:
         if not exists(self._path("positions")):
             return self.spark.createDataFrame([], POSITIONS_SCHEMA).select(*POSITION_COLUMNS)
         return (self.spark.read.schema(POSITIONS_SCHEMA).parquet(self._path("positions"))
-                .select(*POSITION_COLUMNS))
+                .filter(F.col("ts").isNotNull()).select(*POSITION_COLUMNS))
 
     def quarantine(self) -> DataFrame:
         """Rejected reports with ``bad_time`` and ``bad_position``."""
         return (self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self._path("quarantine"))
-                .select(*QUARANTINE_COLUMNS))
+                .filter(F.col("bad_time").isNotNull()).select(*QUARANTINE_COLUMNS))
 
     def segments(self) -> DataFrame | None:
         if not exists(self._path("segments")):
@@ -118,19 +112,27 @@ class TrackStore:
                  .withColumn("day", utc_day(F.col("ts"))).select(*POSITION_COLUMNS))
         rejected = (checked.filter(F.col("bad_time") | F.col("bad_position"))
                     .select(*QUARANTINE_COLUMNS))
-        for row in reports.select("source_file").distinct().collect():
-            mine, folder = F.col("source_file") == row.source_file, _file_folder(row.source_file)
-            (valid.filter(mine).drop("source_file").write.mode("overwrite")
-             .option("partitionOverwriteMode", "static").partitionBy("day")
-             .parquet(f"{self._path('positions')}/{folder}"))
-            (rejected.filter(mine).drop("source_file").write.mode("overwrite")
-             .option("partitionOverwriteMode", "static")
-             .parquet(f"{self._path('quarantine')}/{folder}"))
+        files = reports.select("source_file").distinct()
+        self._replace("positions", valid, files, POSITIONS_SCHEMA, ["source_file", "day"])
+        self._replace("quarantine", rejected, files, QUARANTINE_SCHEMA, ["source_file"])
+
+    def _replace(self, table: str, rows: DataFrame, files: DataFrame, schema: str, keys: list[str]) -> None:
+        """Write the rows of some export files in one pass, in place of what is stored of these files.
+
+        Only partitions that get a row are overwritten.  So each stored partition of the
+        files gets an empty row, which readers leave out.
+        """
+        if exists(self._path(table)):
+            old = self.spark.read.schema(schema).parquet(self._path(table)).select(*keys)
+            empty = stored(old.join(files, _same_key(old, files, ["source_file"]), "left_semi").distinct())
+            rows = rows.unionByName(empty, allowMissingColumns=True)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*keys).parquet(self._path(table)))
 
     def _refresh_segments(self, touched: DataFrame, days: list) -> None:
         unit = F.floor(F.col("ts") / self.unit_seconds)
-        stored = self.positions().filter(F.col("day").isin(days)).withColumn("unit", unit)
-        rows = stored.join(touched, _same_key(stored, touched, ["mmsi", "unit"]), "left_semi")
+        known = self.positions().filter(F.col("day").isin(days)).withColumn("unit", unit)
+        rows = known.join(touched, _same_key(known, touched, ["mmsi", "unit"]), "left_semi")
         fresh = segment_summaries(rows.drop("unit"), ("mmsi",), self.unit_seconds)
         fresh = fresh.withColumn("day", utc_day(F.col("first_ts")))
         old = self.segments()
