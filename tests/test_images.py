@@ -11,6 +11,7 @@ from tidemark.plans import image_catalog, image_jobs
 from tidemark.plans import images as P
 from tidemark.plans.sql import statement
 from tidemark.session import job_folder
+from tidemark.sources.png_sink import write_raw_files
 
 
 def _np(row):
@@ -258,6 +259,25 @@ def test_one_pass_equals_the_image_operators(spark, odd):
     assert not got
 
 
+def test_conversion_goes_by_content_and_reports_the_rest(spark, odd):
+    root = job_folder(spark, "test-convert")
+    entries = P.read_listing(spark, odd).select(F.concat(F.substring_index("path", "/", -1), F.lit("+ 1%20.jpg")).alias("name"), "content")
+    # Made up for the test: a BMP of two pixels, a JPEG that breaks off, and a GIF, all with other names.
+    bmp = b"BM" + (62).to_bytes(4, "little") + bytes(4) + (54).to_bytes(4, "little") + (40).to_bytes(4, "little") + (
+        2).to_bytes(4, "little") + (1).to_bytes(4, "little") + b"\1\0\x18\0" + bytes(24) + b"\1\2\3\4\5\6\0\0"
+    made = [("a.png", bmp), ("b.png", b"\xff\xd8\xff\xe0"), ("c.bmp", b"GIF89a")]
+    write_raw_files(entries.unionAll(spark.createDataFrame(made, "name string, content binary")), f"{root}/in")
+    for _ in range(2):  # the second run finds everything written
+        rows = {r.image_id: r for r in image_jobs.convert_to_png(spark, f"{root}/in", f"{root}/out").collect()}
+        small = rows.pop("a.png")
+        assert (small.format, small.height, small.width, bytes(small.data)) == ("bmp", 1, 2, bytes(range(1, 7)))
+        assert {n.removesuffix("+ 1%20.jpg"): r.data for n, r in rows.items()} == {
+            r.image_id: r.data for r in P.colour_images(spark, odd).collect()}
+        assert {r.format for r in rows.values()} == {"png"}
+        bad = {r.image_id: r.length for r in spark.read.parquet(f"{root}/out/_invalid").collect()}
+        assert (bad["b.png"], bad["c.bmp"]) == (4, 6) and len(bad) + len(rows) == entries.count() + 2
+
+
 def test_each_entry_is_decoded_once(spark, small):
     listing, out = P.read_listing(spark, small), job_folder(spark, "test-decodes")
     opened = spark.sparkContext.accumulator(0)
