@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import raster
 from tidemark.functions.geodesic import with_geodesic_km
 from tidemark.operators import traffic
+from tidemark.operators.areas import within_areas
 from tidemark.plans import traffic as plans
 from tidemark.plans import vessels
 
@@ -174,3 +177,69 @@ def test_split_level_takes_the_lowest_of_equal_levels():
     assert raster.split_level(counts) == 10
     counts[[10, 30]] = 0
     assert raster.split_level(counts) is None
+
+
+def test_snapshots(spark, small, legs_of_ships):
+    want = {}
+    for leg in legs_of_ships:
+        for t in range(leg["prev_ts"] // 600 * 600 + 600, leg["ts"] + 1, 600):
+            share = (t - leg["prev_ts"]) / leg["dt_s"]
+            way = (leg["longitude"] - leg["prev_longitude"] + 180) % 360 - 180
+            assert (leg["mmsi"], t) not in want
+            want[leg["mmsi"], t] = (leg["prev_latitude"] + share * (leg["latitude"] - leg["prev_latitude"]),
+                                    (leg["prev_longitude"] + share * way + 180) % 360 - 180, leg["dt_s"])
+    got = {(r.mmsi, r.snapshot_ts): r[2:] for r in plans.fleet_snapshots(spark, small).collect()}
+    assert got.keys() == want.keys() and want
+    assert all(v == pytest.approx(want[k], abs=1e-9) for k, v in got.items())
+
+
+def test_snapshots_go_the_shorter_way_round(spark):
+    rows = [(1200, 179.0, -179.0), (1200, -179.0, 179.0), (1200, 0.0, 180.0), (1200, 90.0, -90.0), (601, 1.0, 5.0), (599, 1.0, 5.0)]
+    legs = spark.createDataFrame([(str(n), ts, 0, 0.0, new, 2.0, old, ts, 1.0, 1.0, "ok") for n, (ts, old, new) in enumerate(rows)], LEG)
+    got = [(r.mmsi, r.snapshot_ts, r.latitude, r.longitude) for r in traffic.snapshots(legs).orderBy("mmsi", "snapshot_ts").collect()]
+    assert got == [("0", 600, 1, -180), ("0", 1200, 0, -179), ("1", 600, 1, -180), ("1", 1200, 0, 179), ("2", 600, 1, 90),
+                   ("2", 1200, 0, -180), ("3", 600, 1, -180), ("3", 1200, 0, -90),
+                   ("4", 600, pytest.approx(2 - 1200 / 601), pytest.approx(1 + 2400 / 601))]
+
+
+def _in_area(corners, x, y):
+    """By exact fractions: on an edge, or an odd number of edges to the east."""
+    x, y, inside = Fraction(x), Fraction(y), False
+    for (x0, y0), (x1, y1) in zip(corners, corners[1:] + corners[:1]):
+        x0, y0, x1, y1 = map(Fraction, (x0, y0, x1, y1))
+        if min(y0, y1) <= y <= max(y0, y1):
+            if y0 == y1:
+                if min(x0, x1) <= x <= max(x0, x1):
+                    return True
+                continue
+            at = x0 + (x1 - x0) * (y - y0) / (y1 - y0)
+            if at == x:
+                return True
+            if at > x and y < max(y0, y1):
+                inside = not inside
+    return inside
+
+
+def test_area_visits(spark, small, legs_of_ships):
+    # Made up for the test: a dented area, one around everything, a bow tie, a line and none.
+    areas = {"dent": [(8.0, 53.0), (14.0, 54.0), (11.0, 56.0), (13.0, 59.0)], "all": [(-180.0, -90.0), (180.0, -90.0), (180.0, 90.0), (-180.0, 90.0)],
+             "tie": [(9.0, 54.0), (13.0, 58.0), (13.0, 54.0), (9.0, 58.0)], "line": [(10.0, 55.0), (12.0, 57.0)], "none": []}
+    table = spark.createDataFrame(list(areas.items()), "area_id string, corners array<struct<longitude:double,latitude:double>>")
+    want = []
+    for name, corners in areas.items():
+        for mmsi, track in _by_vessel(legs_of_ships).items():
+            for inside, run in groupby(track, lambda leg: _in_area(corners, leg["longitude"], leg["latitude"])):
+                run = [leg["ts"] for leg in run]
+                if inside:
+                    want.append((name, mmsi, run[0], run[-1], len(run)))
+    assert sorted(map(tuple, plans.area_visits(spark, small, table).collect())) == sorted(want)
+    assert {w[0] for w in want} >= {"dent", "all", "tie"}
+
+
+def test_edges_and_corners_belong_to_an_area(spark):
+    corners = [(0.0, 0.0), (1.5, 0.0), (0.5, 0.5), (0.0, 1.5)]
+    table = spark.createDataFrame([("a", corners)], "area_id string, corners array<struct<longitude:double,latitude:double>>")
+    points = [(x / 8, y / 8) for x in range(-2, 14) for y in range(-2, 14)]
+    positions = spark.createDataFrame(points, "longitude float, latitude float")
+    got = {(r.longitude, r.latitude) for r in within_areas(positions, table).collect()}
+    assert got == {p for p in points if _in_area(corners, *p)} and {*corners, (1.0, 0.25)} <= got

@@ -111,6 +111,27 @@ def trips(legs: DataFrame, moving_kmh: float = 5.0, pause_seconds: int = 3600,
                     F.col("end.longitude").alias("end_longitude"), "total_km"))
 
 
+def snapshots(legs: DataFrame, every_seconds: int = 600) -> DataFrame:
+    """Where every vessel was at each full ``every_seconds``, on its way along a plausible leg.
+
+    Positions run evenly in time from the previous fix to the leg's own, the shorter way
+    round the earth (eastwards if both are equal), with 180 degrees given as -180.
+    ``leg_s`` is the time between the two fixes, to tell positions in long silences apart.
+    """
+    first = (F.floor(F.col("prev_ts") / every_seconds) + 1) * every_seconds
+    last = F.floor(F.col("ts") / every_seconds) * every_seconds
+    taken = (plausible(legs).where(first <= last)
+             .select("*", F.explode(F.sequence(first, last, F.lit(every_seconds).cast("bigint"))).alias("snapshot_ts")))
+    lat, lon, old_lat, old_lon = (F.col(c).cast("double") for c in ("latitude", "longitude", "prev_latitude", "prev_longitude"))
+    share = (F.col("snapshot_ts") - F.col("prev_ts")) / F.col("dt_s")
+    east = F.when(lon - old_lon > 180, lon - old_lon - 360).when(lon - old_lon <= -180, lon - old_lon + 360).otherwise(lon - old_lon)
+    arrived = F.col("snapshot_ts") == F.col("ts")
+    at = F.when(arrived, lon).otherwise(old_lon + east * share)
+    return taken.select(
+        "mmsi", "snapshot_ts", F.when(arrived, lat).otherwise(old_lat + (lat - old_lat) * share).alias("latitude"),
+        F.when(at >= 180, at - 360).when(at < -180, at + 360).otherwise(at).alias("longitude"), F.col("dt_s").alias("leg_s"))
+
+
 def _cell(degrees: str) -> Column:
     return F.floor(F.col(degrees).cast("double") * CELLS_PER_DEGREE).cast("int")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import traffic
+from tidemark.operators.areas import visits
 from tidemark.operators.tracks import report_legs
 from tidemark.plans.vessels import read_reports
 
@@ -41,3 +42,14 @@ def stop_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vessel_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of ships that came within a kilometre of each other."""
     return traffic.encounters(traffic.ship_legs(read_reports(spark, tables_dir)))
+
+
+def fleet_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every ship was at each full ten minutes, to replay traffic."""
+    return traffic.snapshots(traffic.ship_legs(read_reports(spark, tables_dir)))
+
+
+def area_visits(spark: SparkSession, tables_dir: str, areas: DataFrame) -> DataFrame:
+    """Which ship was inside which marked area, from when to when."""
+    fixes = traffic.ship_legs(read_reports(spark, tables_dir)).select("mmsi", "ts", "latitude", "longitude")
+    return visits(fixes, areas)
