@@ -93,6 +93,15 @@ def test_template_text_inside_article_elements(spark):
     assert {r.text for r in html_text.main_text(pages).collect()} == {f"Title {n} Body {n}" for n in range(8)}
 
 
+def test_headings_that_articles_share_stay(spark):
+    page = ("<body><div>Home</div><article><h1>Dish {0}</h1><h2>Ingredients</h2><p>Take {0}</p><h2>Method</h2><p>Cook {0}</p>"
+            "<div class='box'>Tell your friends</div><h2>Notes</h2><p>Serve {0}</p><p>Letters by post</p></article></body>")
+    pages = spark.createDataFrame([(n, f"http://h.org/{n}", page.format(n)) for n in range(5)],
+                                  "page_id long, url string, html string")
+    assert {r.text for r in html_text.main_text(pages).collect()} == {
+        f"Dish {n} Ingredients Take {n} Method Cook {n} Notes Serve {n}" for n in range(5)}
+
+
 def test_copies_of_an_article_are_no_template(spark):
     page = "<body><div>Home</div><div class='c'><h2>Title {0}</h2><p>One {0}</p><p>Two {0}</p><p>Three {0}</p></div>{1}</body>"
     # Page 0 stands there three times as it is and three times with another line below.

@@ -183,12 +183,23 @@ def templates(pages: DataFrame) -> DataFrame:
             .agg(F.collect_list(text).alias("fixed"), F.max(slot)["slot"].alias("slot")))
 
 
+def _without_template(article: list[Block], repeated: set[int]) -> list[Block]:
+    """An article's blocks without the template's at its edges or in containers of their own.
+
+    What a template repeats between an article's own blocks, such as the headings of all
+    recipes, belongs to the article.
+    """
+    own = [k for k, b in enumerate(article) if _hash(b.text) not in repeated]
+    slots = {article[k].slot for k in own}
+    return [b for b in article[own[0]:own[-1] + 1] if b.slot in slots] if own else []
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page: its article without all around it.
 
     The article is what article or main elements hold.  Without them it is the text in
     the slot that the host's template has for it, or else all text.  What the template
-    repeats is left out everywhere.  Blocks are joined in page order by one space.  A null page
+    repeats is left out, but for what stands between an article's own blocks.  Blocks are joined in page order by one space.  A null page
     and one without such text give an empty text; repeated rows are kept.
     """
     spark, folder = pages.sparkSession, new_folder(pages.sparkSession, "templates")
@@ -202,10 +213,10 @@ def main_text(pages: DataFrame) -> DataFrame:
             for page, fixed, slot in zip(*(batch.column(c).to_pylist() for c in ("html", "fixed", "slot"))):
                 found = blocks(page or "")
                 repeated = set(fixed or ())
-                rest = [b for b in found if _hash(b.text) not in repeated]
                 if any(b.main for b in found):
-                    chosen = [b for b in rest if b.main]
+                    chosen = _without_template([b for b in found if b.main], repeated)
                 else:
+                    rest = [b for b in found if _hash(b.text) not in repeated]
                     chosen = [b for b in rest if b.slot == slot] or rest
                 texts.append(" ".join(b.text for b in chosen))
             yield pa.RecordBatch.from_arrays(

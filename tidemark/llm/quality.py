@@ -41,18 +41,24 @@ def repeated_words(found: Column) -> Column:
     """How many of an array's words lie in runs of three that occur at least twice."""
 
     def in_runs(found: Column, bits: Column) -> Column:
+        def run_at(i: Column) -> Column:
+            return F.xxhash64(F.get(found, i), F.get(found, i + 1), F.get(found, i + 2))
+
         # Each run's hash above its position in one integer: sorting brings equal runs together.
         runs = F.sort_array(F.transform(
             F.slice(found, 1, F.greatest(F.size(found) - 2, F.lit(0))),
-            lambda word, i: _shift("left", F.xxhash64(word, F.get(found, i + 1), F.get(found, i + 2)), bits)
-            .bitwiseOR(i.cast("long"))))
+            lambda word, i: _shift("left", run_at(i), bits).bitwiseOR(i.cast("long"))))
         same = lambda a, b: _shift("right", a.bitwiseXOR(b), bits) == 0
         place = _shift("left", F.lit(1).cast("long"), bits) - 1
         none = F.lit(0).cast("long")
-        return _let(runs, lambda runs: F.aggregate(
+        # The position takes bits from the hash, so those that seem equal are compared by all of it.
+        likely = _let(runs, lambda runs: F.sort_array(F.transform(
+            F.filter(runs, lambda run, i: same(run, F.get(runs, i + 1)) | same(run, F.get(runs, i - 1))),
+            lambda run: F.struct(run_at(run.bitwiseAND(place).cast("int")).alias("hash"), run.bitwiseAND(place).alias("at")))))
+        return _let(likely, lambda runs: F.aggregate(
             F.sort_array(F.transform(
-                F.filter(runs, lambda run, i: same(run, F.get(runs, i + 1)) | same(run, F.get(runs, i - 1))),
-                lambda run: run.bitwiseAND(place))),
+                F.filter(runs, lambda run, i: (run["hash"] == F.get(runs, i + 1)["hash"]) | (run["hash"] == F.get(runs, i - 1)["hash"])),
+                lambda run: run["at"])),
             F.struct(none.alias("end"), none.alias("n")),
             lambda seen, at: F.struct((at + 3).alias("end"),
                                       (seen["n"] + at + 3 - F.greatest(seen["end"], at)).alias("n")),
