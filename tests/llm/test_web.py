@@ -37,6 +37,17 @@ def test_a_rule_for_one_path_does_not_block_others(spark):
         ("/de/*", "block"), ("/en/*", "allow"), ("/it/*", "allow")}
 
 
+def test_the_tree_decides_on_hosts_with_clean_names(spark):
+    # Made-up site: nine tenths of one branch have a bad word, and all of it goes.
+    made = [f"http://news.net/{part}/the-{word if n % 10 else 'garden'}-of-{n}"
+            for part, word in (("promo", "casino"), ("world", "house")) for n in range(40)]
+    pages = spark.createDataFrame([*enumerate(made)], "page_id long, url string")
+    rows = urls.judge(pages, RULES, bad_hosts=["casino"]).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == {*range(40)}
+    single = urls.judge(pages.where("page_id < 3"), RULES, bad_hosts=["casino"]).collect()
+    assert {r.verdict for r in single} == {"allow"}  # two bad URLs are too few to tell
+
+
 def test_words_of_hosts_and_paths(spark):
     # Made-up sites.
     bad = [*(f"http://cheap{n}.megawin-casino.net/1" for n in range(12)), "http://other.megawin.net/1", "http://m.free-bets.org.uk/",

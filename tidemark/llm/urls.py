@@ -1,11 +1,11 @@
 """URL filtering by rules and, where none fits, by what is known of similar URLs.
 
 The paths of each host form a tree of templates, in which variable segments (numbers,
-hashes, long slugs) are wildcards.  URLs with a bad word in their path count as bad.  A
-branch whose share of bad URLs does not differ significantly from that of the branch
-above is merged into it; a template is blocked if its branch's smoothed share of bad URLs
-is high.  Host names are judged by their words over all hosts, so that a host of one page
-is judged like a large one.
+hashes, long slugs) are wildcards.  URLs are labelled by words: bad with a bad word in their
+path, else as bad as their host's name suggests.  A branch whose share of bad URLs does not
+differ significantly from that of the branch above is merged into it; a template is blocked
+if its branch's smoothed share of bad URLs is high.  Names are compared over all hosts, so
+that a host of one page is judged like a large one.
 """
 
 from __future__ import annotations
@@ -88,9 +88,10 @@ def judge(pages: DataFrame, rules: Sequence[Rule], bad_hosts: Sequence[str] = ()
     """Allows or blocks every page by its URL.
 
     Rules decide first, and only for the URLs they fit: they say nothing about other paths
-    of a host.  All others are blocked if their bad_share exceeds ``most``: the higher of
-    what the words of the host's name say and (bad + 1) / (URLs + 2) of the template's
-    branch, where URLs with one of ``bad_hosts`` as a whole word in their path are bad.
+    of a host.  All others are blocked if the bad_share of their template's branch exceeds
+    ``most``: (sum of labels + 2 * prior) / (URLs + 2).  The prior is what the host's name
+    suggests, see :func:`host_shares`.  A URL's label is 1 with one of ``bad_hosts`` as a
+    whole word in its path, else the prior.
     Returns one row per input row: page_id, host, path, rule (null if
     none fits), verdict, template and bad_share.  A URL that is null or without ``://``
     has an empty host and path, and is judged like any other.
@@ -103,6 +104,8 @@ def judge(pages: DataFrame, rules: Sequence[Rule], bad_hosts: Sequence[str] = ()
               .withColumn("bad", F.when(F.col("found").isNull(), F.arrays_overlap(_words(path), bad_words))))
     templates = judged.groupBy("host", "template", "branches").agg(
         F.count("bad").alias("n"), F.sum(F.coalesce(F.col("bad").cast("int"), F.lit(0))).alias("bad"))
+    names = host_shares(templates, bad_words)
+    templates = templates.join(names, "host").withColumn("bad", F.col("bad") + (F.col("n") - F.col("bad")) * F.col("host_share"))
     nodes = templates.select("host", "template", "n", "bad", F.posexplode("branches").alias("depth", "node"))
     sums = nodes.groupBy("host", "node").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     levels = (nodes.select("host", "template", "depth", "node").join(sums, ["host", "node"])
@@ -112,9 +115,8 @@ def judge(pages: DataFrame, rules: Sequence[Rule], bad_hosts: Sequence[str] = ()
     merged = F.aggregate(F.slice(level, 2, F.size("levels")), level[0], lambda above, own: F.when(
         _differs(own, F.struct((above["n"] - own["n"]).alias("n"), (above["bad"] - own["bad"]).alias("bad")), z),
         own).otherwise(above))
-    own = (F.col("branch.bad") + 1) / (F.col("branch.n") + 2)
-    shares = levels.withColumn("branch", merged).join(host_shares(templates, bad_words), "host").select(
-        "host", "template", F.greatest(own, "host_share").alias("bad_share"))
+    shares = levels.withColumn("branch", merged).join(names, "host").select(
+        "host", "template", ((F.col("branch.bad") + 2 * F.col("host_share")) / (F.col("branch.n") + 2)).alias("bad_share"))
     allow = F.coalesce("found.allow", F.col("bad_share") <= most)
     return judged.join(shares, ["host", "template"], "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
