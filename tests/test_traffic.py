@@ -243,3 +243,39 @@ def test_edges_and_corners_belong_to_an_area(spark):
     positions = spark.createDataFrame(points, "longitude float, latitude float")
     got = {(r.longitude, r.latitude) for r in within_areas(positions, table).collect()}
     assert got == {p for p in points if _in_area(corners, *p)} and {*corners, (1.0, 0.25)} <= got
+
+
+def _predictions(rows):
+    """By counting all other vessels' statuses anew for each vessel and speed."""
+    band = lambda r: -1 if r.sog is None or not 0 <= r.sog < np.float32(102.3) else min(int(2 * r.sog), 20)
+    known = Counter((r.mmsi, band(r), r.nav_status) for r in rows if r.nav_status != "Unknown value")
+    found = {}
+    for mmsi, at in {(r.mmsi, band(r)) for r in rows}:
+        near, every = Counter(), Counter()
+        for (other, speed, status), n in known.items():
+            if other != mmsi:
+                every[status] += n
+                near[status] += n if speed == at else 0
+        best = +near or every
+        found[mmsi, at] = max(best, key=lambda s: (best[s], s)) if best else None
+    return Counter((r.mmsi, r.ts, r.nav_status, found[r.mmsi, band(r)]) for r in rows)
+
+
+def test_status_inference(spark, data_root):
+    reports = vessels.read_reports(spark, f"{data_root}/sf0.01")
+    ships = vessels.rp.valid_reports(reports).where("mmsi IS NOT NULL AND mobile_type IN ('Class A', 'Class B')")
+    got = plans.status_inference(spark, f"{data_root}/sf0.01").collect()
+    assert Counter((r.mmsi, r.ts, r.nav_status, r.predicted_status) for r in got) == _predictions(ships.collect())
+    known = [r for r in got if r.nav_status != "Unknown value"]
+    assert sum(r.nav_status == r.predicted_status for r in known) >= 0.85 * len(known) > 0
+
+
+def test_a_vessel_does_not_learn_from_itself(spark):
+    made = [("05/05/2024 00:00:01", "Class A", m, 55.0, 11.0, s, v) for m, s, v in
+            [("1", "Moored", 0.0), ("1", "Moored", 0.0), ("2", "Sailing", 9.0), ("2", "Unknown value", 0.1), ("2", "Sailing", None)]]
+    columns = "report_time string, mobile_type string, mmsi string, latitude float, longitude float, nav_status string, sog float"
+    reports = spark.createDataFrame(made, columns)
+    got = {(r.mmsi, r.predicted_status) for r in traffic.infer_status(reports).collect()}
+    assert got == {("1", "Sailing"), ("2", "Moored")}
+    alone = traffic.infer_status(reports.where("mmsi = '1'")).collect()
+    assert len(alone) == 2 and {r.predicted_status for r in alone} == {None}

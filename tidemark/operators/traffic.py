@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.functions.geodesic import earth_centred_km, surface_km
 from tidemark.operators.components import connected
+from tidemark.operators.reports import valid_reports
 from tidemark.operators.tracks import report_legs
 from tidemark.session import stored
 
 SHIP_KINDS = ("Class A", "Class B")
+NO_SPEED = 102.3  # knots that stand for a speed not available
 CELLS_PER_DEGREE = 64
 SPEED_PERCENTS = (5, 25, 50, 75, 95)
 
@@ -200,3 +202,31 @@ def encounters(legs: DataFrame, within_km: float = 1.0, within_seconds: int = 60
             .groupBy("mmsi_a", F.col("mmsi").alias("mmsi_b"))
             .agg(F.min(F.least("ts", "ts_a")).alias("first_ts"), F.max(F.greatest("ts", "ts_a")).alias("last_ts"),
                  F.min(surface_km(chord)).alias("min_km")))
+
+
+def infer_status(reports: DataFrame, unknown: str = "Unknown value") -> DataFrame:
+    """What every ship was doing at each valid report, told from its speed.
+
+    Adds ``predicted_status``: of the statuses that other vessels send at about the same
+    speed (in steps of half a knot up to ten), the most frequent one; at a speed that no
+    other vessel with a status had, their most frequent one of all.  A vessel's own
+    statuses are taken off the totals again, so they never count for itself.  Equal counts
+    go to the greater text; without any status of other vessels the prediction is null.
+    Only counts per vessel, speed and status are joined and compared, never single reports.
+    """
+    every_speed, no_speed = F.lit(-2), -1
+    knots = F.when((F.col("sog") >= 0) & (F.col("sog") < NO_SPEED), F.col("sog"))
+    band = F.coalesce(F.least(F.floor(2 * knots), F.lit(20)), F.lit(no_speed)).cast("int")
+    ships = valid_reports(reports.where(F.col("mmsi").isNotNull() & F.col("mobile_type").isin(*SHIP_KINDS))).select(
+        "mmsi", "ts", "latitude", "longitude", "nav_status", band.alias("band"))
+    counts = ships.groupBy("mmsi", "band", "nav_status").agg(F.count("*").alias("n"))
+    levels = F.explode(F.array("band", every_speed)).alias("level")
+    own = (counts.where(F.col("nav_status") != unknown).select("mmsi", F.col("nav_status").alias("status"), "n", levels)
+           .groupBy("mmsi", "level", "status").agg(F.sum("n").alias("own")))
+    totals = own.groupBy("level", "status").agg(F.sum("own").alias("total"))
+    others = F.col("total") - F.coalesce("own", F.lit(0))
+    best = F.max_by("status", F.struct(F.col("level") != every_speed, others, F.col("status")))
+    guesses = (counts.select("mmsi", "band").distinct().select("mmsi", "band", levels).join(totals, "level")
+               .join(own, ["mmsi", "level", "status"], "left").where(others > 0)
+               .groupBy("mmsi", "band").agg(best.alias("predicted_status")))
+    return ships.join(guesses, ["mmsi", "band"], "left").drop("band")

@@ -49,6 +49,12 @@ def fleet_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.snapshots(traffic.ship_legs(read_reports(spark, tables_dir)))
 
 
+def status_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What ships were doing, also those that send no navigational status."""
+    return traffic.infer_status(read_reports(spark, tables_dir)).select(
+        "mmsi", "ts", "latitude", "longitude", "nav_status", "predicted_status")
+
+
 def area_visits(spark: SparkSession, tables_dir: str, areas: DataFrame) -> DataFrame:
     """Which ship was inside which marked area, from when to when."""
     fixes = traffic.ship_legs(read_reports(spark, tables_dir)).select("mmsi", "ts", "latitude", "longitude")
