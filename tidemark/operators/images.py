@@ -57,26 +57,30 @@ def _pixels(row: dict) -> np.ndarray:
     return np.frombuffer(row["data"], dtype=np.uint8).reshape(shape)
 
 
-def decode_entries(listing: DataFrame, colour: bool | None = True) -> DataFrame:
+def decode_entries(listing: DataFrame, colour: bool | None = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every entry of a folder listing; undecodable ones get an ``error`` and no pixels.
 
     ``colour`` True gives 3-channel blue-green-red data, False one grey channel and
-    None the file's own layout (grey files one channel, colour files three).
+    None the file's own layout (grey files one channel, colour files three).  The listing's
+    columns named in ``keep`` stay beside the pixels.
     """
     def kernel(row):
         decoded, err = _decode(row)
+        kept = {name: row[name] for name in ("length", *keep)}
         if decoded is None:
             yield {"image_id": row["image_id"], "height": None, "width": None,
-                   "n_channels": None, "data": None, "length": row["length"], "error": err}
+                   "n_channels": None, "data": None, "error": err, **kept}
             return
         if colour is None:
             grey_file = decoded[1] in (0, 4)
             arr = png.to_grey(*decoded) if grey_file else png.to_bgr(*decoded)
         else:
             arr = png.to_bgr(*decoded) if colour else png.to_grey(*decoded)
-        yield {**_image_row(row["image_id"], arr), "length": row["length"], "error": None}
+        yield {**_image_row(row["image_id"], arr), "error": None, **kept}
 
-    return map_rows(_entries(listing), kernel, _DECODED)
+    entries = listing.select(entry_name(F.col("path")).alias("image_id"), "length", "content", *keep)
+    extra = "".join(f", {name} {listing.schema[name].dataType.simpleString()}" for name in keep)
+    return map_rows(entries, kernel, _DECODED + extra)
 
 
 def load_colour(listing: DataFrame) -> DataFrame:

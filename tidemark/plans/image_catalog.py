@@ -43,8 +43,7 @@ def merge_entries(spark: SparkSession, root: str, entries: DataFrame) -> None:
                    .withColumn("__rank", F.row_number().over(newest)).filter(F.col("__rank") == 1))
     if named.isEmpty():
         return
-    (im.decode_entries(named.select("path", "length", "content"), True)
-     .join(named.select("image_id", "modification_time"), "image_id")
+    (im.decode_entries(named, True, keep=("modification_time",))
      .select(*CATALOG_COLUMNS, "length", "error").write.mode("append").parquet(f"{root}/versions"))
 
 
