@@ -17,6 +17,7 @@ from tidemark.session import stored
 
 BITS = 64
 GROUP = 1024  # fingerprints of a group that meet in one unit of work
+PLACES = 16    # parts into which the fingerprints of a large group are dealt
 
 
 def fingerprint(text: str, shingle: int = 4) -> int:
@@ -170,11 +171,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     marked = stored(fingerprints(docs, shingle))
     classes = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     roots = connected(near_links(classes, distance)).withColumnRenamed("node", "fingerprint")
-    placed = classes.join(roots, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    named = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    return (marked.join(placed.join(named, "component").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    placed = classes.join(roots, "fingerprint", "left")
+    linked = placed.where("component IS NOT NULL")
+    # A group may hold very many fingerprints, so each meets its name in one of several places.
+    place = F.pmod(F.xxhash64("fingerprint"), F.lit(PLACES)).cast("int")
+    named = (linked.groupBy("component").agg(F.min("first").alias("component_id"))
+             .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1)))))
+    groups = (linked.withColumn("place", place).join(named, ["component", "place"])
+              .select("fingerprint", "component_id")
+              .unionAll(placed.where("component IS NULL").select("fingerprint", "first")))
+    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
