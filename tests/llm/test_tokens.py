@@ -39,6 +39,22 @@ def test_merging_equals_the_library_for_every_blank(folder):
     expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert [x.tolist() for x in encoder.ids(texts)] == expected
     assert encoder.counts(texts).tolist() == [len(x) for x in expected]
+    joined = token_store._encoder(open(path, "rb").read())
+    assert [x.tolist() for x in joined.ids(texts)] == expected
+
+
+def test_encoder_forgets_only_rare_chunks():
+    asked = []
+
+    def encode(units):  # stands in for a tokenizer: the ids are the characters' numbers
+        asked.extend(units)
+        return np.array([ord(c) for u in units for c in u], np.int32), np.array([len(u) for u in units], np.int64)
+
+    encoder = Encoder(encode, memory=8)
+    for n in range(50):
+        text = f" often seen x{n} y{n} seen often"
+        assert [x.tolist() for x in encoder.ids([text])] == [[ord(c) for c in text]]
+    assert asked.count(" seen") == asked.count(" often") == 1 and len(asked) > 100
 
 
 def test_long_texts_are_cut_between_pretokens():

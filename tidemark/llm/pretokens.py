@@ -72,8 +72,8 @@ class Encoder:
 
     ``encode`` takes a list of strings and returns their token ids one after the other
     and the number of ids of each.  ``special`` maps strings that the tokenizer treats
-    as one token wherever they occur in a text to their ids.  At most ``memory`` chunks
-    are remembered between calls.
+    as one token wherever they occur in a text to their ids.  Once more than ``memory``
+    chunks are remembered, only the quarter of ``memory`` used most is kept.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
@@ -82,15 +82,24 @@ class Encoder:
         self._special = special or {}
         self._cut = (re.compile("(" + "|".join(map(re.escape, sorted(
             self._special, key=len, reverse=True))) + ")") if self._special else None)
-        self._forget()
-
-    def _forget(self) -> None:
         self._index = _Index()
         self._known = 0
         self._ids = np.empty(0, np.int32)
         self._starts = np.empty(0, np.int64)
         self._lengths = np.empty(0, np.int64)
         self._open = np.empty(0, bool)
+        self._uses = np.empty(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keep the chunks used most; older uses count half."""
+        share = self._memory // 4
+        kept = np.sort(np.argpartition(-self._uses, share)[:share])
+        keys = list(self._index)
+        self._index = _Index(zip((keys[k] for k in kept), range(share)))
+        self._known = share
+        self._ids = gather(self._ids, self._starts[kept], self._lengths[kept])
+        self._lengths, self._open, self._uses = self._lengths[kept], self._open[kept], self._uses[kept] // 2
+        self._starts = np.cumsum(self._lengths) - self._lengths
 
     def _learn(self) -> None:
         """Encode the chunks that were asked for since the last call."""
@@ -106,6 +115,7 @@ class Encoder:
         self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
         self._open = np.concatenate([self._open, np.fromiter(
             (w[-1:].isspace() and w[-1] not in _SEPARATORS for w in whole), bool, len(whole))])
+        self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])
         self._known = len(self._index)
 
     def _chunks(self, text: str) -> np.ndarray:
@@ -139,6 +149,9 @@ class Encoder:
                     units = [(u,) for u in _UNITS.findall(strings[k])]
                     row[k] = np.fromiter(map(self._index.__getitem__, units), np.int32, len(units))
         self._learn()
+        used = [p for row in found for p in row if type(p) is not int]
+        if used:
+            self._uses += np.bincount(np.concatenate(used), minlength=self._known)
         return found
 
     def counts(self, texts: list[str | None]) -> np.ndarray:
