@@ -110,6 +110,31 @@ def test_leaks_with_many_edits(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(n, n) for n in range(12)]
 
 
+def test_leaks_in_scripts_without_spaces(spark):
+    # Made-up sentences: the letters of each script in an invented order.
+    draw = random.Random(7)
+    chinese, thai, kana = ("".join(draw.choices([chr(c) for c in range(first, first + 60)], k=50))
+                           for first in (0x4E00, 0x0E01, 0x3041))
+    edited = "".join("x" if i % 8 == 3 else c for i, c in enumerate(thai))
+    texts = [f"{prose(1)}{chinese[:20]}，{chinese[20:]}。", f"{prose(2)} {edited} {prose(3)}", kana[::-1], prose(4)]
+    benchmark = spark.createDataFrame([*enumerate([chinese, thai, kana])], "item_id long, text string")
+    got = decontaminate.find_leaks(docs(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 0), (1, 1)]
+
+
+def test_alignment_equals_smith_waterman():
+    draw = np.random.default_rng(2)
+    items, passages = draw.integers(1, 5, (60, 9)), draw.integers(0, 5, (60, 25))
+    items[::2, 6:] = -1  # shorter items
+    scores, ends = decontaminate.align(items, passages)
+    for item, passage, score, end in zip(items, passages, scores, ends):
+        table = np.zeros((len(item) + 1, len(passage) + 1), int)
+        for i, a in enumerate(item, 1):
+            for j, b in enumerate(passage, 1):
+                table[i, j] = max(0, table[i - 1, j - 1] + (2 if a == b else -1), table[i - 1, j] - 1, table[i, j - 1] - 1)
+        assert score == table.max() and score == table[:, end].max()
+
+
 def test_rows_with_shared_or_no_ids(spark):
     one, two, item = prose("one", 200), prose("two", 200), prose("item", 40)
     table = spark.createDataFrame([(1, one), (2, one), (2, two), (None, two), (None, item), (3, item), (3, prose(3))],
@@ -138,3 +163,23 @@ def test_language_model(spark):
     better = [got[n].score > got[n].base_score for n in range(0, 400, 10)]
     assert sum(better) > 0.9 * len(better)
     assert language_model.score(table.limit(0), ~held_out).count() == 0
+    # However the documents are split, the model is the same.
+    for parts in (1, 13):
+        again = {r.doc_id: r.score for r in language_model.score(table.repartition(parts), ~held_out).collect()}
+        assert all(math.isclose(again[n], got[n].score, rel_tol=1e-4) for n in got)
+
+
+def test_slope_equals_plain_sums():
+    draw = np.random.default_rng(1)
+    width = language_model.FEATURES * language_model.BUCKETS
+    weights = draw.normal(size=(width, language_model.CLASSES))
+    features = draw.integers(0, 5, (3, 40)) + np.arange(3)[:, None] * language_model.BUCKETS
+    classes = draw.integers(0, language_model.CLASSES, 40)
+    sums, expected = np.zeros((2, *weights.shape)), np.zeros((2, *weights.shape))
+    language_model.add_slope(sums, weights, features, classes)
+    for rows, own in zip(features.T, classes):
+        odds = [math.exp(sum(weights[r, c] for r in rows)) for c in range(language_model.CLASSES)]
+        for r in rows:
+            expected[0, r, own] += 1
+            expected[1, r] += np.array(odds) / sum(odds)
+    assert np.allclose(sums, expected)

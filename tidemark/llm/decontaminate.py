@@ -2,11 +2,13 @@
 
 Short n-grams that occur in the corpus, but seldom, act as seeds: a document that shares
 one with a test item is aligned with the item around that place (Smith-Waterman, by
-words), and the alignment's score decides.
+words), and the alignment's score decides.  In scripts that put no spaces between words,
+every character counts as a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -24,6 +26,8 @@ RARE = 1e-6    # n-grams of at most this share of the corpus' words are all seed
 FEW = 20       # and so are those that occur no more often than this
 _WORD_BITS = 21
 _EDGES = ".,;:!?\"'()[]{}*#$%&"
+# Thai and Lao, Burmese, Khmer, then Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u2fff\u3040-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -38,6 +42,13 @@ class _Words(dict):
         return number
 
 
+def split(text: str | None) -> list[str]:
+    """The words of a text, as it writes them."""
+    if text and not text.isascii() and _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \g<0> ", text)
+    return (text or "").split()
+
+
 def plain(word: str) -> str:
     """A word without case and the punctuation around it."""
     return word.strip(_EDGES).lower()
@@ -84,11 +95,11 @@ class Items:
     """A block of test items, ready to be looked for in texts."""
 
     def __init__(self, rows: list[tuple]):
-        split = [[w for w in map(plain, (text or "").split()) if w] for _, text in rows]
-        vocabulary = {w: n for n, w in enumerate(dict.fromkeys(w for s in split for w in s), 1)}
+        items = [[w for w in map(plain, split(text)) if w] for _, text in rows]
+        vocabulary = {w: n for n, w in enumerate(dict.fromkeys(w for item in items for w in item), 1)}
         self.keys = [key for key, _ in rows]
         self.vocabulary = vocabulary
-        self.words = [np.array([vocabulary[w] for w in s], np.int32) for s in split]
+        self.words = [np.array([vocabulary[w] for w in item], np.int32) for item in items]
         self.grams = np.unique(np.concatenate([np.zeros(1, np.int64), *map(_grams, self.words)]))
         self.counts = np.zeros(len(self.grams), np.int64)
         self.corpus_words = 0
@@ -97,7 +108,7 @@ class Items:
         """Word numbers of all texts with gaps between them, and where each text begins."""
         rows = []
         for text in texts:
-            raw = (text or "").split()
+            raw = split(text)
             rows.append(np.fromiter(map(known.__getitem__, raw), np.int32, len(raw)))
             rows.append(np.zeros(GRAM, np.int32))
         starts = np.cumsum([0, *(len(r) for r in rows)])[0:-1:2]

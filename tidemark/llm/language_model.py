@@ -28,8 +28,9 @@ CLASSES = 32
 BUCKETS = 1 << 13            # hashed values of each feature
 FEATURES = 3
 FREQUENT = 200_000           # at most so many words are broadcast
-STEP, DAMPING = 0.2, 10.0    # the damping keeps rarely seen features near zero
-MINIBATCH = 1 << 14
+STEPS = (0.8, 0.5)           # a word has several features, so no step goes all the way
+DAMPING = 40.0               # tokens by which rarely seen features are held back
+MINIBATCH = 1 << 16
 BLOCK = 1 << 10              # rows of the weights that travel together
 SMOOTHING = 0.1
 END = b""                    # follows every text; no word is empty
@@ -84,67 +85,67 @@ def class_logs(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
-def climb(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
-    """One gradient step on a minibatch, in place; steps shrink as a weight's gradients add up."""
-    slope = -np.exp(class_logs(weights, features))
-    slope[np.arange(len(classes)), classes] += 1
+def add_slope(sums: np.ndarray, weights: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
+    """Add both parts of the gradient to ``sums``: how often each class came with each
+    feature, and how often the weights expected it to."""
+    expected = np.exp(class_logs(weights, features))
     for k, rows in enumerate(features):
-        part = slice(k * BUCKETS, (k + 1) * BUCKETS)
-        total = np.stack([np.bincount(rows - part.start, column, BUCKETS) for column in slope.T], axis=1)
-        squares[part] += total ** 2
-        weights[part] += STEP * total / np.sqrt(squares[part] + DAMPING)
+        part, rows = slice(k * BUCKETS, (k + 1) * BUCKETS), rows - k * BUCKETS
+        sums[0, part] += np.bincount(rows * CLASSES + classes, minlength=BUCKETS * CLASSES).reshape(-1, CLASSES)
+        sums[1, part] += np.stack([np.bincount(rows, column, BUCKETS) for column in expected.T], axis=1)
 
 
-def _trained(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """The mean of what all tasks make of the weights, each by its own documents.
+def _climbed(docs: DataFrame, weights: np.ndarray, held: np.ndarray, step: float) -> np.ndarray:
+    """The weights after one step along the gradient of all documents.
 
-    The updates are added up block by block on the executors; the driver gets one set
-    of weights, whose size is fixed.
+    Every weight moves by the logarithm of what was counted over what was expected, so
+    common and rare features move alike.  As only sums count, the result does not
+    depend on how the documents are split.  They are added up block by block on the
+    executors; the driver gets one set, whose size is fixed.
     """
     def learn(batches):
-        own, squares, tokens = weights.copy(), np.zeros_like(weights), 0
+        sums = np.zeros((2, *weights.shape))
         for batch in bounded(batches, "text"):
             text = Tokens.of(batch.column("text").to_pylist())
             features, classes = text.features(), text.classes[text.words]
             for k in range(0, len(classes), MINIBATCH):
-                climb(own, squares, features[:, k:k + MINIBATCH], classes[k:k + MINIBATCH])
-            tokens += len(classes)
-        if tokens:
-            yield from _rows({k: (tokens, own[k * BLOCK:(k + 1) * BLOCK] * np.float32(tokens))
-                              for k in range(len(own) // BLOCK)})
+                add_slope(sums, weights, features[:, k:k + MINIBATCH], classes[k:k + MINIBATCH])
+        if sums.any():
+            yield from _rows({k: sums[:, k * BLOCK:(k + 1) * BLOCK] for k in range(len(weights) // BLOCK)})
 
     def add(batches):
         sums = {}
         for batch in batches:
-            for block, tokens, data in zip(*(c.to_pylist() for c in batch.columns)):
-                n, total = sums.get(block, (0, np.float32(0)))
-                sums[block] = n + tokens, total + np.frombuffer(data, np.float32)
+            for block, data in zip(*(c.to_pylist() for c in batch.columns)):
+                sums[block] = sums.get(block, 0.0) + np.frombuffer(data, np.float32)
         yield from _rows(sums)
 
-    schema = "block int, tokens long, data binary"
+    schema = "block int, data binary"
     new = weights.copy()
-    updates = docs.select("text").mapInArrow(learn, schema)
-    for block, tokens, data in updates.repartition("block").mapInArrow(add, schema).toLocalIterator():
-        new[block * BLOCK:(block + 1) * BLOCK] = np.frombuffer(data, np.float32).reshape(BLOCK, -1) / tokens
+    slopes = docs.select("text").mapInArrow(learn, schema)
+    for block, data in slopes.repartition("block").mapInArrow(add, schema).toLocalIterator():
+        counted, expected = np.frombuffer(data, np.float32).reshape(2, BLOCK, -1) + held
+        new[block * BLOCK:(block + 1) * BLOCK] += step * np.log(counted / expected)
     return new
 
 
 def _rows(sums: dict) -> Iterator[pa.RecordBatch]:
-    for block, (tokens, data) in sums.items():
-        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([tokens], pa.int64()),
-                                          pa.array([data.tobytes()])], ["block", "tokens", "data"])
+    for block, data in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([data.astype(np.float32).tobytes()])],
+                                         ["block", "data"])
 
 
-def train(docs: DataFrame, shares: np.ndarray, rounds: int = 2) -> np.ndarray:
+def train(docs: DataFrame, shares: np.ndarray) -> np.ndarray:
     """Weights of the class model, from all documents.
 
-    They begin at the classes' overall ``shares``, whatever the words before.  In each of the ``rounds`` every task climbs from the shared weights over its part of
-    another share of the documents, and the results are averaged.
+    They begin at the classes' overall ``shares``, whatever the words before.  Each of
+    the STEPS takes another part of the documents, chosen by their text.
     """
-    weights = np.tile(np.log(shares / shares.sum()).astype(np.float32) / FEATURES, (FEATURES * BUCKETS, 1))
-    share = F.pmod(F.xxhash64("text"), F.lit(rounds))
-    for k in range(rounds):
-        weights = _trained(docs.where(F.coalesce(share, F.lit(0)) == k), weights)
+    shares = shares / shares.sum()
+    weights = np.tile(np.log(shares).astype(np.float32) / FEATURES, (FEATURES * BUCKETS, 1))
+    part = F.coalesce(F.pmod(F.xxhash64("text"), F.lit(len(STEPS))), F.lit(0))
+    for k, step in enumerate(STEPS):
+        weights = _climbed(docs.where(part == k), weights, DAMPING * shares, step)
     return weights
 
 
