@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import images as im
 from tidemark.operators import keypoints as kp
+from tidemark.operators import lookalikes as la
 from tidemark.sources.images import dir_scan
 
 
@@ -163,3 +164,8 @@ def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kernel_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area, bounding box and centre of the nut in every photo, for sorting by size."""
     return im.measure_objects(read_listing(spark, tables_dir, "kernel_photos"))
+
+
+def lookalikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every image the other one that looks most like it, to find resized or re-saved copies."""
+    return la.nearest_images(read_listing(spark, tables_dir))
