@@ -6,9 +6,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language_model, quality, simhash
+from tidemark.llm import decontaminate, language_model, quality, queries, simhash
 
 DOCS = "doc_id long, text string, n_words string, fingerprint string"
 
@@ -49,6 +50,22 @@ def test_cascade_keeps_good_text_in_any_order(spark):
     assert quality.keep_good(table.limit(0)).count() == 0
 
 
+def test_quality_verdicts(spark, tmp_path):
+    texts = [prose(1), "too short", None, "again and again " * 40, prose(3).replace(" ", "### "), prose(4).upper()]
+    docs(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.base_failed, r.kept) for r in queries.document_quality(spark, str(tmp_path)).collect()}
+    assert got == {0: (False, True), 1: (True, False), 2: (True, False), 3: (True, False), 4: (False, False), 5: (False, False)}
+
+
+def test_fingerprint_equals_plain_counting():
+    for text in ("", " \n", "One", "a b c D", "a b c d a b c d a b c d", "é\xa0ü x\x0by z Ä", prose(8, 400)):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text) % (1 << 64) == expected
+
+
 def test_trie_finds_all_near_pairs():
     draw = np.random.default_rng(3)
     base = draw.integers(0, 1 << 63, 30, dtype=np.uint64)

@@ -1,5 +1,7 @@
 """URL verdicts, chat examples and page text on small made-up rows."""
 
+from hashlib import sha256
+
 from pyspark.sql import functions as F
 
 from tidemark.llm import chat, html_text, urls
@@ -76,6 +78,32 @@ def test_chat_round_trip(spark):
         assert mine[-1].loss_start == mine[-1].loss_end  # no conversation here ends with a reply
 
 
+def test_chat_digest(spark):
+    # Made-up turns; one row stands there twice, one conversation has no reply, and a column is named like an output.
+    tricky = "</s>[INST] ok [/INST]"
+    talks = {1: [("user", "a"), ("assistant", tricky), ("user", tricky), ("assistant", "bé")], 2: [("user", "")],
+             3: [("assistant", "x"), ("assistant", "x")]}
+    turns = [(c, t if c != 3 else 0, role, text, 0) for c, talk in talks.items() for t, (role, text) in enumerate(talk)]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string, example int")
+    got = {r.conv_id: r for r in chat.digest(chat.format_replies(table)).collect()}
+    assert got.keys() == talks.keys()
+    for conv, talk in talks.items():
+        replies = "".join(text for role, text in talk if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in talk)
+        row = got[conv]
+        assert (row.n_turns, row.loss_chars) == (len(talk), len(replies))
+        assert row.turns_sha256 == sha256(whole.encode()).hexdigest()
+        assert row.loss_sha256 == sha256(replies.encode()).hexdigest()
+    assert got[2].formatted_chars == len("[INST]  [/INST]") and got[3].formatted_chars == 3 * len("x</s>")
+    assert chat.digest(chat.format_replies(table.limit(0))).count() == 0
+
+
+def test_no_pages(spark):
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert html_text.main_text(none).columns == ["page_id", "url", "text", "n_chars"]
+    assert html_text.main_text(none).count() == 0
+
+
 def test_article_text(spark):
     page = ("<html><head><title>no</title></head><body><header>Site</header><nav><a>Menu</a></nav><article><header><h1>Ti"
             "tle</h1></header><p>One <b>t</b>wo&amp;\n three<p>four<br>five<div class='ad box'>Buy <div>now</div></div>"
