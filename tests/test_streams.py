@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tidemark.operators.reports import valid_reports
 from tidemark.plans import image_jobs
 from tidemark.plans import images as P
 from tidemark.plans import vessels as V
@@ -29,6 +30,19 @@ def test_totals_stream_goes_on_after_a_stop(spark, small):
     assert store.positions().count() == V.in_range_reports(spark, small).count()
 
 
+def test_ingest_stream_stores_every_report(spark, odd):
+    root = job_folder(spark, "test-ingest-stream")
+    reports = V.read_reports(spark, odd)
+    for name in sorted(r.source_file for r in reports.select("source_file").distinct().collect()):
+        reports.filter(F.col("source_file") == name).coalesce(1).write.parquet(f"{root}/daily/{name}")
+    store = ais_streams.ingest_stream(spark, f"{root}/daily/*", reports.schema, TrackStore(spark, f"{root}/store"),
+                                      f"{root}/checkpoint")
+    columns = ["mmsi", "ts", "latitude", "longitude", "mobile_type", "source_file"]
+    want = valid_reports(reports).select(*columns)
+    assert sorted(map(repr, store.positions().select(*columns).collect())) == sorted(map(repr, want.collect()))
+    assert store.quarantine().count() == reports.count() - want.count() > 0
+
+
 def test_image_stream_equals_the_folder_job(spark, small):
     root = job_folder(spark, "test-image-stream")
     listing = P.read_listing(spark, small)

@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -207,3 +208,31 @@ def test_leg_speeds_equal_plain_arithmetic(spark, odd):
     speeds = tr.with_leg_speed(tr.with_leg_distance(known.filter("prev_ts IS NOT NULL"))).select("dt_s", "speed_kmh").collect()
     by_duration = {r.dt_s: r.speed_kmh for r in speeds}
     assert by_duration == {0: None, 1800: pytest.approx(2 * QUARTER, abs=1e-4)}
+
+
+def test_vessel_reports_equal_sums_of_legs(spark, odd):
+    legs, rejected = defaultdict(list), Counter()
+    for r in V.classified_legs(spark, odd).collect():
+        legs[r.mmsi].append(r)
+    for r in V.quarantine(spark, odd).collect():
+        rejected[r.mmsi] += 1
+
+    def km(rows):
+        return pytest.approx(sum(r.distance_km for r in rows), rel=1e-9, abs=1e-9)
+
+    got = {r.mmsi: r for r in V.track_summary(spark, odd).collect()}
+    assert got.keys() == legs.keys() and len(got) > 5
+    for mmsi, rows in legs.items():
+        status, row = Counter(r.status for r in rows), got[mmsi]
+        assert (row.n_reports, row.n_invalid, row.first_ts, row.last_ts, row.ok_legs, row.rejected_legs) == (
+            len(rows), rejected[mmsi], min(r.ts for r in rows), max(r.ts for r in rows), status["ok"],
+            status["zero_dt"] + status["too_fast"])
+        assert row.total_km == km(rows)
+
+    jumps = {r.mmsi: r for r in V.jump_report(spark, odd).collect()}
+    assert jumps.keys() == {m for m, rows in legs.items() if any(r.status == "too_fast" for r in rows)} != set()
+    for mmsi, row in jumps.items():
+        status = Counter(r.status for r in legs[mmsi])
+        assert (row.too_fast_legs, row.zero_dt_legs) == (status["too_fast"], status["zero_dt"])
+        assert row.raw_total_km == pytest.approx(sum(r.raw_km or 0 for r in legs[mmsi]), rel=1e-6)
+        assert row.total_km == km(legs[mmsi])
