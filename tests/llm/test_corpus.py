@@ -192,11 +192,11 @@ def test_slope_equals_plain_sums():
     weights = draw.normal(size=(width, language_model.CLASSES))
     features = draw.integers(0, 5, (3, 40)) + np.arange(3)[:, None] * language_model.BUCKETS
     classes = draw.integers(0, language_model.CLASSES, 40)
-    sums, expected = np.zeros((2, *weights.shape)), np.zeros((2, *weights.shape))
+    sums, expected = np.zeros((2, *weights.T.shape)), np.zeros((2, *weights.shape))
     language_model.add_slope(sums, weights, features, classes)
     for rows, own in zip(features.T, classes):
         odds = [math.exp(sum(weights[r, c] for r in rows)) for c in range(language_model.CLASSES)]
         for r in rows:
             expected[0, r, own] += 1
             expected[1, r] += np.array(odds) / sum(odds)
-    assert np.allclose(sums, expected)
+    assert np.allclose(sums, expected.transpose(0, 2, 1))

@@ -87,12 +87,16 @@ def class_logs(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 def add_slope(sums: np.ndarray, weights: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
     """Add both parts of the gradient to ``sums``: how often each class came with each
-    feature, and how often the weights expected it to."""
-    expected = np.exp(class_logs(weights, features))
-    for k, rows in enumerate(features):
-        part, rows = slice(k * BUCKETS, (k + 1) * BUCKETS), rows - k * BUCKETS
-        sums[0, part] += np.bincount(rows * CLASSES + classes, minlength=BUCKETS * CLASSES).reshape(-1, CLASSES)
-        sums[1, part] += np.stack([np.bincount(rows, column, BUCKETS) for column in expected.T], axis=1)
+    feature, and how often the weights expected it to.  Each part has a row for a class."""
+    for rows in features:
+        sums[0] += np.bincount(classes * len(weights) + rows, minlength=weights.size).reshape(CLASSES, -1)
+    for k in range(0, len(classes), MINIBATCH):
+        some = features[:, k:k + MINIBATCH]
+        expected = np.exp(class_logs(weights, some)).T.astype(np.float64, order="C")
+        for n, rows in enumerate(some):
+            part, rows = slice(n * BUCKETS, (n + 1) * BUCKETS), rows - n * BUCKETS
+            for total, shares in zip(sums[1], expected):
+                total[part] += np.bincount(rows, shares, BUCKETS)
 
 
 def _climbed(docs: DataFrame, weights: np.ndarray, held: np.ndarray, step: float) -> np.ndarray:
@@ -104,28 +108,26 @@ def _climbed(docs: DataFrame, weights: np.ndarray, held: np.ndarray, step: float
     executors; the driver gets one set, whose size is fixed.
     """
     def learn(batches):
-        sums = np.zeros((2, *weights.shape))
+        sums = np.zeros((2, CLASSES, len(weights)))
         for batch in bounded(batches, "text"):
             text = Tokens.of(batch.column("text").to_pylist())
-            features, classes = text.features(), text.classes[text.words]
-            for k in range(0, len(classes), MINIBATCH):
-                add_slope(sums, weights, features[:, k:k + MINIBATCH], classes[k:k + MINIBATCH])
+            add_slope(sums, weights, text.features(), text.classes[text.words])
         if sums.any():
-            yield from _rows({k: sums[:, k * BLOCK:(k + 1) * BLOCK] for k in range(len(weights) // BLOCK)})
+            yield from _rows({k: sums[:, :, k * BLOCK:(k + 1) * BLOCK] for k in range(len(weights) // BLOCK)})
 
     def add(batches):
         sums = {}
         for batch in batches:
             for block, data in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[block] = sums.get(block, 0.0) + np.frombuffer(data, np.float32)
+                sums[block] = sums.get(block, np.float64(0)) + np.frombuffer(data, np.float32)
         yield from _rows(sums)
 
     schema = "block int, data binary"
     new = weights.copy()
     slopes = docs.select("text").mapInArrow(learn, schema)
     for block, data in slopes.repartition("block").mapInArrow(add, schema).toLocalIterator():
-        counted, expected = np.frombuffer(data, np.float32).reshape(2, BLOCK, -1) + held
-        new[block * BLOCK:(block + 1) * BLOCK] += step * np.log(counted / expected)
+        counted, expected = np.frombuffer(data, np.float32).reshape(2, CLASSES, -1) + held[:, None]
+        new[block * BLOCK:(block + 1) * BLOCK] += step * np.log(counted / expected).T
     return new
 
 
