@@ -3,8 +3,10 @@
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tidemark.llm import lexical_search
@@ -80,3 +82,12 @@ def test_odd_rows(spark):
     empty = new_folder(spark, "index")
     lexical_search.write_index(docs.limit(0), empty)
     assert lexical_search.search(spark, empty, queries).count() == 0
+
+
+def test_every_block_of_an_index_is_read_by_itself(spark):
+    docs = spark.createDataFrame([(i, f"harbour {i} " * 9) for i in range(40)], "doc_id long, text string").coalesce(1)
+    folder = new_folder(spark, "index")
+    lexical_search.write_index(docs, folder, block=300)
+    (file,) = Path(folder.removeprefix("file:")).glob("*.parquet")
+    stored = pq.ParquetFile(file).metadata
+    assert stored.num_row_groups == stored.num_rows > 5

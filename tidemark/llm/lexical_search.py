@@ -48,7 +48,8 @@ def write_index(docs: DataFrame, folder: str, block: int = 2 << 20) -> None:
     A block holds about ``block`` bytes of text, or one longer text.  ``documents`` and
     ``counts`` are the postings of the first term, then those of the second, and so on;
     ``ends`` says where each term's postings end.  A null text has no terms; repeated
-    rows are indexed each; other columns are ignored.  No rows are shuffled.
+    rows are indexed each; other columns are ignored.  No rows are shuffled.  Each block is
+    a row group of its own, as Spark's reader unpacks a whole group at once.
     """
     schema = _INDEX.format(docs.schema["doc_id"].dataType.simpleString())
     arrow = to_arrow_schema(StructType.fromDDL(schema))
@@ -66,7 +67,8 @@ def write_index(docs: DataFrame, folder: str, block: int = 2 << 20) -> None:
                 [pa.ListArray.from_arrays([0, len(c)], pa.array(c).cast(f.type.value_type)) for c, f in zip(columns, arrow)],
                 schema=arrow)
 
-    docs.select("doc_id", "text").mapInArrow(index, schema).write.parquet(folder)
+    (docs.select("doc_id", "text").mapInArrow(index, schema)
+     .write.option("parquet.block.row.count.limit", 1).parquet(folder))
 
 
 class Postings:
