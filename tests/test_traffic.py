@@ -142,6 +142,17 @@ def test_encounters_equal_all_pairs(spark):
     assert got == {pair: (first, last, pytest.approx(km, abs=1e-6)) for pair, (first, last, km) in expected.items()}
 
 
+def test_fixes_are_copied_to_few_meeting_places(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    legs = spark.createDataFrame(
+        [(str(k % 9), int(rng.integers(0, 9000)), 0, float(rng.uniform(54, 58)), float(rng.uniform(8, 14)),
+          0.0, 0.0, 1, 1.0, 1.0, "ok") for k in range(2000)], LEG)
+    copies, join = [], type(legs).join
+    monkeypatch.setattr(type(legs), "join", lambda a, b, *on: copies.append(b.count()) or join(a, b, *on))
+    traffic.encounters(legs)
+    assert 2000 <= copies[0] < 2000 * 7
+
+
 def _regions(mask):
     """Connected sets of True pixels by flood fill, in the order in which they are met."""
     left = {(int(y), int(x)) for y, x in np.argwhere(mask)}

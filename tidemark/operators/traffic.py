@@ -8,8 +8,6 @@ shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.functions.geodesic import earth_centred_km, surface_km
@@ -21,6 +19,7 @@ from tidemark.session import stored
 SHIP_KINDS = ("Class A", "Class B")
 NO_SPEED = 102.3  # knots that stand for a speed not available
 CELLS_PER_DEGREE = 64
+KM_PER_DEGREE = 110.5  # no degree of latitude is shorter
 SPEED_PERCENTS = (5, 25, 50, 75, 95)
 
 # A cell's row and column in one integer that sorts by row, then column.
@@ -175,33 +174,56 @@ def stop_areas(legs: DataFrame, resting_kmh: float = 2.0) -> DataFrame:
         (F.col("lat") / F.col("legs")).alias("latitude"), (F.col("lon") / F.col("legs")).alias("longitude"))
 
 
+def _meeting_places(fixes: DataFrame, within_km: float, within_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The cell and span of each fix, and all those in which a fix up to that much later can lie near it.
+
+    Cells are parts of equal rows of latitude, spans three times ``within_seconds``.  The
+    first table has the columns mmsi, ts, x, y and z with ``_a`` at their end.
+    """
+    span, height = 3 * within_seconds, 2 * within_km / KM_PER_DEGREE
+    reach = 1.001 * within_km  # a hair more, as rounding must not part two fixes
+    places = ["mmsi", "ts", "x", "y", "z"]
+    # Fewer cells towards the poles; by plain arithmetic, so that all tasks get the same number.
+    cells = F.greatest(F.lit(1), F.floor((1 - (F.col("row") * height / 90) ** 2) * (20000 / within_km)))
+
+    def row(moved: float = 0) -> Column:
+        return F.floor((F.col("latitude") + moved) / height).cast("int")
+
+    def column(moved: Column | float = 0) -> Column:
+        return F.floor((F.col("longitude") + moved) / 360 * cells).cast("int")
+
+    def ring(place: Column) -> Column:
+        return F.pmod(place, cells).cast("int").alias("cell")
+
+    home = fixes.withColumn("row", row()).select(
+        *[F.col(c).alias(f"{c}_a") for c in places], "row", ring(column()), F.floor(F.col("ts") / span).alias("span"))
+    from_axis = F.sqrt(F.col("x") ** 2 + F.col("y") ** 2)
+    aside = F.when(from_axis > reach, F.degrees(F.asin(reach / from_axis))).otherwise(180)
+    rows = F.sequence(row(-reach / KM_PER_DEGREE), row(reach / KM_PER_DEGREE))
+    columns = F.sequence(column(-aside), F.least(column(aside), column(-aside) + cells - 1).cast("int"))
+    spans = F.sequence(F.floor(F.col("ts") / span), F.floor((F.col("ts") + within_seconds) / span))
+    spread = (fixes.withColumn("row", F.explode(rows)).withColumn("column", F.explode(columns))
+              .select(*places, "row", ring(F.col("column")), F.explode(spans).alias("span")))
+    return home, spread
+
+
 def encounters(legs: DataFrame, within_km: float = 1.0, within_seconds: int = 60) -> DataFrame:
     """Pairs of vessels whose fixes came near each other in place and time.
 
-    Fixes meet in cubes of twice the distance and spans of twice the time.  One side
-    stays in its own cube and span, the other is copied to all that it reaches, so each
-    meeting is found exactly once, also across the antimeridian.  Results are combined
-    per pair before they are shuffled.
+    The later fix of a meeting stays in its own cell of the sea and span of time, the earlier
+    one is copied to all that it reaches, also across the antimeridian and the poles.  Results
+    are combined per pair before they are shuffled.
     """
     x, y, z = earth_centred_km(F.col("latitude"), F.col("longitude"))
-    fixes = plausible(legs).select("mmsi", "ts", x.alias("x"), y.alias("y"), z.alias("z"))
-    reach = {"ts": within_seconds, "x": within_km, "y": within_km, "z": within_km}
-
-    def step(axis: str, moved: float = 0) -> Column:
-        return F.floor((F.col(axis) + moved) / (2 * reach[axis]))
-
-    home = fixes.select(*[F.col(c).alias(f"{c}_a") for c in fixes.columns],
-                        *[step(axis).alias(f"in_{axis}") for axis in reach])
-    # A hair more than the distance, as rounding must not part two fixes.
-    spread = reduce(lambda df, axis: df.withColumn(f"in_{axis}", F.explode(F.sequence(
-        step(axis, -1.001 * reach[axis]), step(axis, 1.001 * reach[axis])))), reach, fixes)
+    degrees = [F.col(c).cast("double").alias(c) for c in ("latitude", "longitude")]
+    fixes = plausible(legs).select("mmsi", "ts", x.alias("x"), y.alias("y"), z.alias("z"), *degrees)
+    home, spread = _meeting_places(fixes, within_km, within_seconds)
     chord = F.sqrt(sum((F.col(c) - F.col(f"{c}_a")) ** 2 for c in ("x", "y", "z")))
-    return (home.join(spread, [f"in_{axis}" for axis in reach])
-            .where((F.col("mmsi_a") < F.col("mmsi")) & (F.abs(F.col("ts") - F.col("ts_a")) <= within_seconds)
+    return (home.join(spread, ["row", "cell", "span"])
+            .where((F.col("mmsi_a") != F.col("mmsi")) & (F.col("ts_a") - F.col("ts")).between(0, within_seconds)
                    & (surface_km(chord) <= within_km))
-            .groupBy("mmsi_a", F.col("mmsi").alias("mmsi_b"))
-            .agg(F.min(F.least("ts", "ts_a")).alias("first_ts"), F.max(F.greatest("ts", "ts_a")).alias("last_ts"),
-                 F.min(surface_km(chord)).alias("min_km")))
+            .groupBy(F.least("mmsi_a", "mmsi").alias("mmsi_a"), F.greatest("mmsi_a", "mmsi").alias("mmsi_b"))
+            .agg(F.min("ts").alias("first_ts"), F.max("ts_a").alias("last_ts"), F.min(surface_km(chord)).alias("min_km")))
 
 
 def infer_status(reports: DataFrame, unknown: str = "Unknown value") -> DataFrame:
