@@ -43,6 +43,17 @@ def test_ingest_stream_stores_every_report(spark, odd):
     assert store.quarantine().count() == reports.count() - want.count() > 0
 
 
+def test_exports_may_land_in_several_files(spark, odd):
+    root = job_folder(spark, "test-parts-stream")
+    reports = V.read_reports(spark, odd)
+    store = TrackStore(spark, f"{root}/store")
+    for name in sorted(r.source_file for r in reports.select("source_file").distinct().collect()):
+        reports.filter(F.col("source_file") == name).repartition(3).write.parquet(f"{root}/daily/{name}")
+        ais_streams.ingest_stream(spark, f"{root}/daily/*", reports.schema, store, f"{root}/checkpoint", files_per_batch=None)
+    assert store.positions().count() == valid_reports(reports).count()
+    assert store.positions().count() + store.quarantine().count() == reports.count()
+
+
 def test_image_stream_equals_the_folder_job(spark, small):
     root = job_folder(spark, "test-image-stream")
     listing = P.read_listing(spark, small)
