@@ -2,6 +2,7 @@ import os
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidemark.functions import png, raster
@@ -322,3 +323,13 @@ def test_corners_in_bands_equal_corners_at_once():
         assert len(whole[0])
         for pixels in (1, 100, 500):
             assert all(map(np.array_equal, whole, raster.fast_corners(photo, 10, ring, pixels)))
+
+
+def test_large_results_leave_a_task_in_small_batches(spark):
+    class Rows:
+        def mapInArrow(self, run, schema):
+            return run([pa.RecordBatch.from_pydict({"n": list(range(40))})])
+
+    batches = list(map_rows(Rows(), lambda row: [{"data": bytes(1 << 20)}], "data binary"))
+    assert sum(b.num_rows for b in batches) == 40
+    assert max(b.nbytes for b in batches) < 9 << 20

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-OUTPUT_BYTES = 64 << 20
+OUTPUT_BYTES = 8 << 20
 
 
 def _value(scalar: pa.Scalar):
