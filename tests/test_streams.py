@@ -43,15 +43,17 @@ def test_ingest_stream_stores_every_report(spark, odd):
     assert store.quarantine().count() == reports.count() - want.count() > 0
 
 
-def test_exports_may_land_in_several_files(spark, odd):
+def test_exports_may_land_in_several_files(spark):
     root = job_folder(spark, "test-parts-stream")
-    reports = V.read_reports(spark, odd)
+    rows = [(f"04/05/2024 10:00:{k:02}" if k % 5 else "no time", "Class A", str(k % 4), 55.0, 10.0 + k / 1000, name)
+            for name in ("ais_20240504.csv", "ais_20240505.csv") for k in range(30)]
+    reports = spark.createDataFrame(rows, "report_time string, mobile_type string, mmsi string, latitude float, "
+                                          "longitude float, source_file string")
     store = TrackStore(spark, f"{root}/store")
-    for name in sorted(r.source_file for r in reports.select("source_file").distinct().collect()):
+    for name in ("ais_20240504.csv", "ais_20240505.csv"):
         reports.filter(F.col("source_file") == name).repartition(3).write.parquet(f"{root}/daily/{name}")
         ais_streams.ingest_stream(spark, f"{root}/daily/*", reports.schema, store, f"{root}/checkpoint", files_per_batch=None)
-    assert store.positions().count() == valid_reports(reports).count()
-    assert store.positions().count() + store.quarantine().count() == reports.count()
+    assert (store.positions().count(), store.quarantine().count()) == (48, 12)
 
 
 def test_image_stream_equals_the_folder_job(spark, small):
