@@ -69,6 +69,16 @@ def test_image_stream_equals_the_folder_job(spark, small):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) and got.count()
 
 
+def test_one_batch_takes_all_images_that_landed(spark):
+    root = job_folder(spark, "test-image-batch")
+    # Made up for the test: short texts, which the stream reports as undecodable.
+    png_sink.write_raw_files(spark.range(1001).select(F.col("id").cast("string").alias("name"),
+                                                      F.lit(b"no image").alias("content")), f"{root}/landing")
+    image_streams.transforms_stream(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint")
+    invalid = spark.read.parquet(f"{root}/out/invalid")
+    assert [tuple(r) for r in invalid.groupBy("batch").count().collect()] == [(0, 1001)]
+
+
 def test_csv_exports_read_back_as_written(spark, odd):
     folder = job_folder(spark, "test-csv")
     reports = V.read_reports(spark, odd)

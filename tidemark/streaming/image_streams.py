@@ -13,17 +13,21 @@ BINARY_FILE_SCHEMA = ("path string, modificationTime timestamp, length bigint, "
 
 
 def transforms_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                      seed: int = 0, files_per_batch: int = 1000) -> None:
+                      seed: int = 0, files_per_batch: int | None = None) -> None:
     """Write the black-and-white, blurred and noisy copy of every file that lands.
 
     New files are read with the ``binaryFile`` source; each micro-batch runs the
     folder job on just its files.  Outputs already written are skipped and each
     batch's undecodable entries go to ``<out>/invalid/batch=<id>``, so a batch
-    replayed after a restart neither repeats nor skips an image.
+    replayed after a restart neither repeats nor skips an image.  A batch holds all files
+    that have landed, as each costs some seconds besides its images, which are read and
+    written one by one by the tasks; ``files_per_batch`` makes smaller ones.
     """
     out = qualified(spark, out)
-    stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch).load(landing))
+    source = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    if files_per_batch is not None:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    stream = source.load(landing)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         run_transforms(spark, batch, out, TRANSFORMS, seed, report_to=f"{out}/invalid/batch={batch_id}")
