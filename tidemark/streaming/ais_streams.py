@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemark.streaming.track_store import TrackStore
+from tidemark.streaming.track_store import REPORT_COLUMNS, TrackStore
 
 
 def report_stream(spark: SparkSession, landing: str, schema: StructType | str,
@@ -32,7 +32,7 @@ def report_stream(spark: SparkSession, landing: str, schema: StructType | str,
 
 def _run(stream: DataFrame, checkpoint: str, handle) -> None:
     def each_batch(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.select(*REPORT_COLUMNS).persist()  # the store reads no others
         try:
             handle(batch)
         finally:

@@ -29,6 +29,7 @@ from tidemark.operators.segments import (DEFAULT_UNIT_SECONDS, period_totals, se
 from tidemark.session import checkpoint_root, stored
 from tidemark.sources.files import exists, qualified
 
+REPORT_COLUMNS = ["report_time", "mobile_type", "mmsi", "latitude", "longitude", "source_file"]
 POSITION_COLUMNS = ["mmsi", "ts", "day", "latitude", "longitude", "mobile_type", "source_file"]
 POSITIONS_SCHEMA = ("mmsi string, ts bigint, latitude float, longitude float, "
                     "mobile_type string, day date, source_file string")
