@@ -236,3 +236,11 @@ def test_vessel_reports_equal_sums_of_legs(spark, odd):
         assert (row.too_fast_legs, row.zero_dt_legs) == (status["too_fast"], status["zero_dt"])
         assert row.raw_total_km == pytest.approx(sum(r.raw_km or 0 for r in legs[mmsi]), rel=1e-6)
         assert row.total_km == km(legs[mmsi])
+
+
+def test_the_jvm_compiles_the_generated_distance_code(spark):
+    rows = spark.range(1).select(*[F.rand().cast("float").alias(c) for c in ("a", "b", "c", "d")],
+                                 *[F.rand().alias(f"other{n}") for n in range(12)])
+    stages = with_geodesic_km(rows, "a", "b", "c", "d", "km")._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())]
+    assert sizes and max(sizes) <= 8000  # the JVM only interprets larger methods

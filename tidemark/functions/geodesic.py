@@ -125,6 +125,9 @@ def _vincenty_iterations(df: DataFrame, n: int) -> DataFrame:
     Each iteration is three nested ``SELECT``s (arc, azimuth, next longitude), so no
     expression is repeated across levels; one statement is analysed once, which is
     much cheaper than one DataFrame call per level.
+
+    Spark generates one method for all levels up to the next lambda, and the JVM compiles
+    none above 8000 bytes.  So every second iteration states one short term as a lambda.
     """
     f = repr(WGS84_F) + "D"
     g = _P
@@ -152,6 +155,8 @@ def _vincenty_iterations(df: DataFrame, n: int) -> DataFrame:
         q = f"SELECT {quoted}, {lam}, {arc(lam, t)} FROM ({q})"
         q = f"SELECT *, {azimuth(t)} FROM ({q})"
         c = f"({f} / 16D * {g}c2a{t} * (4D + {f} * (4D - 3D * {g}c2a{t})))"
+        if i % 2:
+            c = f"transform(array({g}c2a{t}), x -> {f} / 16D * x * (4D + {f} * (4D - 3D * x)))[0]"
         nxt = (f"{g}L + (1D - {c}) * {f} * {g}sa{t} * ({g}sg{t} + {c} * {g}ss{t} * "
                f"({g}c2m{t} + {c} * {g}cs{t} * (-1D + 2D * {g}c2m{t} * {g}c2m{t})))")
         q = f"SELECT {quoted}, {nxt} AS {g}lam{i + 1}, {lam} AS {g}prev_lam FROM ({q})"
