@@ -1,6 +1,7 @@
 """The nearest image of each image against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.functions import png
@@ -45,3 +46,18 @@ def test_lone_and_no_images(spark):
     one = [("a.png", encoded(np.zeros((2, 2, 3), np.uint8)))]
     assert [tuple(r) for r in lookalikes.nearest_images(listing(spark, one)).collect()] == [("a.png", None, None)]
     assert lookalikes.nearest_images(listing(spark, one).limit(0)).count() == 0
+
+
+def test_nearly_equal_differences_are_compared_in_full(spark):
+    large = np.full((800, 800, 3), 200, np.uint8)  # one level in one pixel changes a cell by 1/10,000
+    images = {"a.png": large, "b.png": large.copy(), "c.png": large.copy()}
+    images["b.png"][0, 0, 0] -= 2
+    images["c.png"][0, 0, 0] += 1
+    got = lookalikes.nearest_images(listing(spark, [(n, encoded(i)) for n, i in images.items()])).collect()
+    assert {r.image_id: r.nearest_id for r in got} == {"a.png": "c.png", "b.png": "a.png", "c.png": "a.png"}
+
+
+def test_images_are_compared_in_half_their_size(spark):
+    look = np.zeros((1, 192))
+    side = lambda name: pa.table({"image_id": [name], "brief": [look.astype(np.float32).tobytes()]})
+    assert lookalikes._closest(side("a"), side("b")).to_pylist() == [{"image_id": "a", "difference": 0.0, "nearest_id": "b"}]
