@@ -108,6 +108,30 @@ def test_exports_without_line_breaks_can_be_split(spark, small):
     assert sorted(map(repr, whole.collect())) == sorted(map(repr, split.collect()))
 
 
+def test_many_tasks_write_and_read_one_export(spark):
+    # Made up for the test: text with quotes, separators, a backslash and a carriage return, but no line break.
+    texts = ['M/S "B", C', None, "D\\E", " F ", "G\r, H"]
+    rows = [("04/05/2024 10:00:00", texts[k % 5], f"{k:09}", 55.0, k / 1000, texts[k % 4], f"ais_2024050{4 + k % 2}.csv")
+            for k in range(3000)]
+    reports = spark.createDataFrame(rows, "report_time string, mobile_type string, mmsi string, latitude float, "
+                                          "longitude float, ship_name string, source_file string").repartition(7)
+    folder = job_folder(spark, "test-csv-tasks")
+    for _ in range(2):  # writing again replaces the exports
+        write_daily_csv(reports, folder)
+    lines = spark.read.option("recursiveFileLookup", True).text(folder)
+    assert len(lines.inputFiles()) == 2 and lines.filter(F.col("value").startswith("report_time,")).count() == 2
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        got = read_ais_csv(spark, folder)
+        assert got.rdd.getNumPartitions() > 4
+        whole = read_ais_csv(spark, folder, line_breaks=True)
+        want = sorted(map(repr, reports.select(got.columns).collect()))
+        assert sorted(map(repr, got.collect())) == want == sorted(map(repr, whole.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_plain_paths_get_the_default_file_system(spark):
     assert qualified(spark, "/data/out") == "file:/data/out"
     assert qualified(spark, "s3a://bucket/out/") == "s3a://bucket/out"
