@@ -62,3 +62,23 @@ def test_totals_outlive_a_failed_write(spark):
     with pytest.raises(Exception, match="stopped"):
         store._write_totals(broken)
     assert _by_key(store.totals(), "mmsi", "total_km") == {"1": 2.0, "2": 3.0}
+
+
+def test_positions_are_shuffled_once_for_their_segments(spark):
+    # Made up for the test: one vessel with an id and one without, in two hours.
+    reports = spark.createDataFrame(
+        [(f"04/05/2024 1{k % 2}:00:0{k}", "Class A", [None, "219000001"][k // 5], 55.0, 11.0 + k / 10000, "ais_20240504.csv")
+         for k in range(10)],
+        "report_time string, mobile_type string, mmsi string, latitude float, longitude float, source_file string")
+    store = TrackStore(spark, job_folder(spark, "test-shuffle"))
+    store.ingest(reports)
+    touched = spark.createDataFrame([(None, 476338), ("219000001", 476339)], "mmsi string, unit long")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = store._touched_segments(touched, [r.day for r in store.positions().select("day").distinct().collect()])
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2  # the positions and the touched segments
+        assert {(r.mmsi, r.unit, r.n_reports) for r in fresh.collect()} == {(None, 476338, 3), ("219000001", 476339, 3)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

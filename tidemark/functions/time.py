@@ -7,19 +7,18 @@ from pyspark.sql import Column, functions as F
 # The export's time layout: dd/MM/yyyy HH:mm:ss, two-digit fields, hour 00-23,
 # minute and second 00-59, nothing before or after.
 REPORT_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-REPORT_DATE_FORMAT = "dd/MM/yyyy"
 
 
 def report_epoch_seconds(text: Column) -> Column:
     """UTC epoch seconds of a ``dd/MM/yyyy HH:mm:ss`` text, NULL when malformed.
 
-    The shape is checked with a regular expression and the calendar date with a
-    strict date parse, so day 32, 31 April or a trailing blank give NULL instead of
+    The shape is checked with a regular expression and the calendar date by a cast of
+    its ISO form, which is much faster than a parse by pattern, so day 32, 31 April or a trailing blank give NULL instead of
     failing the job.  Seconds are added to the day number arithmetically, so the
     session time zone plays no part.  All of it is built-in expressions inside
     whole-stage code generation.
     """
-    day = F.try_to_date(F.substring(text, 1, 10), REPORT_DATE_FORMAT)
+    day = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)).try_cast("date")
     seconds = (F.unix_date(day).cast("long") * 86400
                + F.substring(text, 12, 2).cast("long") * 3600
                + F.substring(text, 15, 2).cast("long") * 60

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.operators.tracks import (SPEED_LIMIT_KMH, classify_legs, with_leg_distance,
                                        with_leg_speed)
@@ -21,16 +21,22 @@ from tidemark.operators.tracks import (SPEED_LIMIT_KMH, classify_legs, with_leg_
 DEFAULT_UNIT_SECONDS = 3600
 
 
+def unit_of(ts: Column, unit_seconds: int = DEFAULT_UNIT_SECONDS) -> Column:
+    """Number of the time unit that holds epoch seconds."""
+    return F.floor(ts / unit_seconds)
+
+
 def segment_summaries(valid: DataFrame, keys: Sequence[str] = ("mmsi",),
                       unit_seconds: int = DEFAULT_UNIT_SECONDS,
                       limit_kmh: float = SPEED_LIMIT_KMH) -> DataFrame:
     """One row per (key, unit): report count, inner-leg sums and the end reports.
 
-    ``valid`` needs the key columns, ``ts``, ``latitude`` and ``longitude``.
+    ``valid`` needs the key columns, ``ts``, ``latitude`` and ``longitude``.  If it has the
+    column ``unit`` (see :func:`unit_of`), rows already partitioned by key and unit stay so.
     """
     keys = list(keys)
-    rows = valid.select(*keys, "ts", "latitude", "longitude").withColumn(
-        "unit", F.floor(F.col("ts") / unit_seconds))
+    rows = valid if "unit" in valid.columns else valid.withColumn("unit", unit_of(F.col("ts"), unit_seconds))
+    rows = rows.select(*keys, "ts", "latitude", "longitude", "unit")
     w = Window.partitionBy(*keys, "unit").orderBy("ts", "latitude", "longitude")
     rows = rows.withColumns({
         "prev_ts": F.lag("ts").over(w),

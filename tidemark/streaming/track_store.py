@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tidemark.functions.time import utc_day
 from tidemark.operators.reports import with_report_checks
 from tidemark.operators.segments import (DEFAULT_UNIT_SECONDS, period_totals, segment_summaries,
-                                         stitch_segments, vessel_totals)
+                                         stitch_segments, unit_of, vessel_totals)
 from tidemark.session import checkpoint_root, stored
 from tidemark.sources.files import exists, qualified
 
@@ -130,12 +130,21 @@ class TrackStore:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*keys).parquet(self._path(table)))
 
+    def _touched_segments(self, touched: DataFrame, days: list) -> DataFrame:
+        """Summaries of the touched (mmsi, unit) segments, from all positions of these days.
+
+        In a struct NULL equals NULL, so the join is on plain keys and leaves the positions
+        partitioned as the summaries need them: they are shuffled once.
+        """
+        track = F.struct("mmsi").alias("track")
+        known = self.positions().filter(F.col("day").isin(days)).select(
+            track, "ts", "latitude", "longitude", unit_of(F.col("ts"), self.unit_seconds).alias("unit"))
+        rows = known.join(touched.select(track, "unit"), ["track", "unit"], "left_semi")
+        fresh = segment_summaries(rows, ("track",), self.unit_seconds)
+        return fresh.select("track.mmsi", *fresh.columns[1:], utc_day(F.col("first_ts")).alias("day"))
+
     def _refresh_segments(self, touched: DataFrame, days: list) -> None:
-        unit = F.floor(F.col("ts") / self.unit_seconds)
-        known = self.positions().filter(F.col("day").isin(days)).withColumn("unit", unit)
-        rows = known.join(touched, _same_key(known, touched, ["mmsi", "unit"]), "left_semi")
-        fresh = segment_summaries(rows.drop("unit"), ("mmsi",), self.unit_seconds)
-        fresh = fresh.withColumn("day", utc_day(F.col("first_ts")))
+        fresh = self._touched_segments(touched, days)
         old = self.segments()
         if old is not None:
             kept = old.filter(F.col("day").isin(days))
@@ -176,7 +185,7 @@ class TrackStore:
             return []
         self.ingest(reports.filter(F.col("source_file").isin(todo)))
         new = self.positions().filter(F.col("source_file").isin(todo))
-        unit = F.floor(F.col("ts") / self.unit_seconds)
+        unit = unit_of(F.col("ts"), self.unit_seconds)
         touched = new.select("mmsi", unit.alias("unit")).distinct().checkpoint(eager=True)
         days = [r.day for r in new.select("day").distinct().collect()]
         if days:
